@@ -74,13 +74,15 @@ def decode_post_messages(records: DataFrame) -> DataFrame:
     return distinct_records(decode_posts(records))
 
 
-def timed_posts(records: DataFrame, fields=("hashtags",)) -> DataFrame:
+def timed_posts(records: DataFrame, fields=("hashtags",),
+                keep=("msg_partition", "msg_offset")) -> DataFrame:
     """Distinct decoded posts that have an event time: the input of every count.
 
     Only ``fields`` are decoded, the untimed rows are dropped before the
-    deduplication shuffle, and late posts are kept.
+    deduplication shuffle, and late posts are kept. ``keep`` names the record
+    columns carried along (the record key at least).
     """
-    posts = decode_posts(records, fields, keep=("msg_partition", "msg_offset"))
+    posts = decode_posts(records, fields, keep=keep)
     return distinct_records(posts.where(F.col("event_time").isNotNull()))
 
 

@@ -8,19 +8,19 @@ see the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC event times, adaptive execution (runtime
-# coalescing of small shuffles, skew-join splitting), and dynamic partition
-# overwrite so a write replaces only the partitions it produces.
+# Settings every job relies on: event-time text is zoneless UTC, so parsing,
+# days and time text need a UTC session; adaptive execution coalesces small
+# shuffles at runtime and splits skewed join partitions.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -46,13 +46,18 @@ def apply_required_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: jobs must not fall back to a
-    machine-local folder, which other executors cannot see.
+    A session in local mode without one gets a fresh temporary folder (one
+    machine, so every task sees it). On a cluster the setting is required:
+    a machine-local folder would be invisible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jsc_dir.get() if jsc_dir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tagpulse-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
