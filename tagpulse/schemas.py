@@ -63,3 +63,19 @@ def post_schema(fields=POST_FIELDS) -> T.StructType:
     """
     wanted = set(fields)
     return T.StructType([f for f in POST_SCHEMA.fields if f.name in wanted])
+
+# The stream-versus-batch comparison report.
+COMPARISON_SCHEMA = T.StructType([
+    T.StructField("timestamp", T.StringType()),
+    T.StructField("streaming", T.StructType([
+        T.StructField("total_records", T.LongType()),
+        T.StructField("top_hashtag", T.StringType()),
+        T.StructField("window_count", T.LongType())])),
+    T.StructField("batch", T.StructType([
+        T.StructField("total_records", T.LongType()),
+        T.StructField("top_hashtag", T.StringType()),
+        T.StructField("execution_time", T.DoubleType())])),
+    T.StructField("comparison", T.StructType([
+        T.StructField("same_record_count", T.BooleanType()),
+        T.StructField("same_top_hashtag", T.BooleanType())])),
+])
