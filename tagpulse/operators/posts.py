@@ -86,15 +86,17 @@ def timed_posts(records: DataFrame, fields=("hashtags",),
     return distinct_records(posts.where(F.col("event_time").isNotNull()))
 
 
-def record_outcome(records: DataFrame) -> DataFrame:
-    """Per record row: ``reason`` it is quarantined for, or null for a timed post.
+def record_outcome(records: DataFrame, fields=("hashtags",)) -> DataFrame:
+    """Per record row: decoded ``fields`` and the ``reason`` it is quarantined for.
+
+    ``reason`` is null for a timed post.
 
     Reasons, first that applies: ``no_value`` (null or zero bytes),
     ``not_object`` (not one complete JSON object), ``bad_time`` (an object
     without a parseable event time).
     """
-    keep = records.columns
-    decoded = _decoded(records, ("hashtags",), keep, corrupt=True)
+    keep = [c for c in records.columns if c not in fields]
+    decoded = _decoded(records, fields, keep, corrupt=True)
     event_time = parse_event_time(F.col("timestamp"))
     # A record the typed parse flagged is re-checked for object shape; clean
     # records (nearly all) are parsed once.
@@ -102,7 +104,7 @@ def record_outcome(records: DataFrame) -> DataFrame:
     reason = (F.when(F.col("msg_value").isNull() | (F.length("msg_value") == 0), F.lit(NO_VALUE))
               .when(not_object, F.lit(NOT_OBJECT))
               .when(event_time.isNull(), F.lit(BAD_TIME)))
-    return decoded.select(*keep, reason.alias("reason"), "hashtags")
+    return decoded.select(*keep, reason.alias("reason"), *fields)
 
 
 def quarantine_bad_messages(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.operators import posts as P
 from tagpulse.operators import windows as W
-from tagpulse.session import apply_required_conf
+from tagpulse.session import apply_required_conf, run_folder
 from tagpulse.sources.tables import POST_MESSAGES, read_topic_records, table_path
 
 
@@ -24,6 +24,17 @@ def decode_post_messages(spark: SparkSession, folder: str) -> DataFrame:
     return P.decode_post_messages(topic_records(spark, folder))
 
 
+def quarantine(spark: SparkSession, records: DataFrame, table: str) -> DataFrame:
+    """Write the records that cannot become timed posts to their own table."""
+    P.quarantine_bad_messages(records).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
+
+
+def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
+    table = f"{run_folder(spark, 'quarantine_bad_messages')}/quarantine"
+    return quarantine(spark, topic_records(spark, folder), table)
+
+
 def explode_post_tags(spark: SparkSession, folder: str) -> DataFrame:
     posts = P.distinct_records(P.decode_posts(topic_records(spark, folder), ("hashtags",)))
     return P.explode_post_tags(posts)

@@ -73,7 +73,7 @@ def write_messages(messages: DataFrame, location: str, *, format: str = "files",
     """Publish (key, value) messages to a topic or its folder stand-in.
 
     ``format="kafka"``: ``location`` is the topic; options carry the servers.
-    ``format="files"``: messages land as JSON lines under ``location``,
+    ``format="files"``: messages land as Parquet under ``location``,
     partitioned by ``partition_by`` columns (for instance the batch id, so a
     replayed batch overwrites its own messages instead of adding copies).
     """
@@ -83,5 +83,5 @@ def write_messages(messages: DataFrame, location: str, *, format: str = "files",
         return
     writer = messages.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.json(location)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(location)

@@ -6,6 +6,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     ("decode_post_messages", posts_sql.DECODE_POST_MESSAGES),
+    ("quarantine_bad_messages", posts_sql.QUARANTINE_BAD_MESSAGES),
     ("explode_post_tags", posts_sql.EXPLODE_POST_TAGS),
     ("message_quality_report", posts_sql.MESSAGE_QUALITY_REPORT),
     ("hashtag_window_counts", windows_sql.HASHTAG_WINDOW_COUNTS),
@@ -25,6 +26,6 @@ def test_matches_reference_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:5], ids=[c[0] for c in CASES[:5]])
+@pytest.mark.parametrize("name,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd), sql, odd)
