@@ -75,15 +75,16 @@ def decode_post_messages(records: DataFrame) -> DataFrame:
 
 
 def timed_posts(records: DataFrame, fields=("hashtags",),
-                keep=("msg_partition", "msg_offset")) -> DataFrame:
+                keep=("msg_partition", "msg_offset"), dedupe: bool = True) -> DataFrame:
     """Distinct decoded posts that have an event time: the input of every count.
 
     Only ``fields`` are decoded, the untimed rows are dropped before the
     deduplication shuffle, and late posts are kept. ``keep`` names the record
-    columns carried along (the record key at least).
+    columns carried along (the record key at least). ``dedupe=False`` leaves
+    copies to the caller (a stream drops them with bounded state instead).
     """
-    posts = decode_posts(records, fields, keep=keep)
-    return distinct_records(posts.where(F.col("event_time").isNotNull()))
+    posts = decode_posts(records, fields, keep=keep).where(F.col("event_time").isNotNull())
+    return distinct_records(posts) if dedupe else posts
 
 
 def record_outcome(records: DataFrame, fields=("hashtags",)) -> DataFrame:

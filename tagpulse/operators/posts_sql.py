@@ -106,3 +106,9 @@ FROM raw JOIN (
            count(*) FILTER (WHERE outcome = 'tagged') AS tagged
     FROM outcome GROUP BY day) o USING (day)
 """
+
+INGESTED_POSTS = "WITH " + POSTS_CTE + """
+SELECT msg_partition, msg_offset, broker_ts, user_id, "timestamp", content, hashtags,
+       location, likes, retweets, event_time
+FROM posts WHERE event_time IS NOT NULL
+"""

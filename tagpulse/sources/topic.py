@@ -8,6 +8,8 @@ in name order, like consuming a log in offset order.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tagpulse.schemas import TOPIC_RECORD_SCHEMA
@@ -43,11 +45,12 @@ def read_topic_stream(spark: SparkSession, location: str, *, format: str = "file
         return from_kafka_columns(raw)
     return (spark.readStream.schema(TOPIC_RECORD_SCHEMA)
             .option("maxFilesPerTrigger", segments_per_batch)
+            .option("maxFileAge", "3650d")
             .options(**options).parquet(location))
 
 
 def write_topic_segments(records: DataFrame, location: str,
-                         segment: str = "1 day") -> None:
+                         segment: str = "1 day", mode: str = "overwrite") -> None:
     """Lay topic records out as time-ordered segment files.
 
     Each segment holds the records whose broker time falls in one ``segment``
@@ -59,7 +62,28 @@ def write_topic_segments(records: DataFrame, location: str,
      .withColumn("segment", seg)
      .repartition("segment")
      .sortWithinPartitions("segment", "broker_ts", "msg_partition", "msg_offset")
-     .write.mode("overwrite").partitionBy("segment").parquet(location))
+     .write.mode(mode).partitionBy("segment").parquet(location))
+
+
+def order_segments(spark: SparkSession, location: str) -> None:
+    """Stamp each segment file with its segment's start time as modification time.
+
+    A streaming file source takes files oldest first; the stamps make that
+    the segments' time order whatever order the writing tasks finished in.
+    Only files of the segment folder written by :func:`write_topic_segments`
+    are touched.
+    """
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        segment = path.getParent().getName()
+        if not segment.startswith("segment=") or not path.getName().endswith(".parquet"):
+            continue
+        stamp = dt.datetime.strptime(segment[len("segment="):], "%Y%m%d%H%M%S")
+        fs.setTimes(path, int(stamp.replace(tzinfo=dt.timezone.utc).timestamp() * 1000), -1)
 
 
 def message_frame(key: Column, value: Column, df: DataFrame) -> DataFrame:
