@@ -29,8 +29,8 @@ def run_batch_report(spark: SparkSession, count_log_path: str, report_path: str,
                      show: bool = True) -> DataFrame:
     """Scan the count table once, show the three reports, write the digest.
 
-    ``execution_time`` covers the scan and the reports. Returns the digest
-    as written (execution_time, total_records, top_hashtag).
+    ``execution_time`` covers the scan and the reports. Returns the one-row
+    digest that was written (execution_time, total_records, top_hashtag).
     """
     apply_required_conf(spark)
     started = time.perf_counter()
@@ -49,7 +49,7 @@ def run_batch_report(spark: SparkSession, count_log_path: str, report_path: str,
         log.unpersist()
     digest = spark.createDataFrame([(float(elapsed), int(total), top)], BATCH_DIGEST_SCHEMA)
     write_report(digest, report_path)
-    return read_report(spark, report_path, BATCH_DIGEST_SCHEMA)
+    return digest
 
 
 def batch_digest(spark: SparkSession, folder: str) -> DataFrame:
