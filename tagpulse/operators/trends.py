@@ -16,17 +16,25 @@ from tagpulse.operators.windows import ranked_head
 def tag_momentum(counts: DataFrame, size: str = WINDOW) -> DataFrame:
     """Each tag's count against its count one window earlier (0 when absent).
 
-    An equi-join of the counts with themselves shifted by one window, keyed
-    by (window_start, hashtag): spread over all keys, unlike a window
-    function partitioned by tag, whose largest partition would grow with the
-    history of the most popular tag.
+    Every (window, tag, count) row also emits a copy shifted one window
+    later as that window's previous count; one aggregate on (window, tag)
+    then lines the two up. No self-join: the counts are computed once and
+    shuffled once more, spread over all (window, tag) keys.
     """
-    prev = counts.select((F.col("window_start") + F.expr(f"INTERVAL {size}")).alias("window_start"),
-                         "hashtag", F.col("count").alias("prev_count"))
-    return (counts.join(prev, ["window_start", "hashtag"], "left")
-            .select("window_start", "hashtag", "count",
-                    F.coalesce("prev_count", F.lit(0)).cast("bigint").alias("prev_count"))
-            .withColumn("change", F.col("count") - F.col("prev_count")))
+    shifted = F.col("window_start") + F.expr(f"INTERVAL {size}")
+    both = F.array(
+        F.struct(F.col("window_start").alias("w"), F.col("count").alias("cur"),
+                 F.lit(0).cast("bigint").alias("prev"), F.lit(True).alias("present")),
+        F.struct(shifted.alias("w"), F.lit(0).cast("bigint").alias("cur"),
+                 F.col("count").cast("bigint").alias("prev"), F.lit(False).alias("present")))
+    return (counts.select("hashtag", F.explode(both).alias("r"))
+            .groupBy(F.col("r.w").alias("window_start"), "hashtag")
+            .agg(F.sum("r.cur").alias("count"), F.sum("r.prev").alias("prev_count"),
+                 F.max("r.present").alias("present"))
+            .where("present")
+            .select("window_start", "hashtag", F.col("count").cast("bigint").alias("count"),
+                    F.col("prev_count").cast("bigint").alias("prev_count"),
+                    (F.col("count") - F.col("prev_count")).cast("bigint").alias("change")))
 
 
 def tag_lifespan(counts: DataFrame) -> DataFrame:
