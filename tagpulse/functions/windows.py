@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# The source's window length: 15-minute tumbling windows aligned to the epoch.
+# The job's window length: 15-minute tumbling windows aligned to the epoch.
 WINDOW = "15 minutes"
 
 

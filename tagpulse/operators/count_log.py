@@ -2,7 +2,7 @@
 
 ``log`` has columns processed_at, hashtag, tag_count, window_start,
 window_end, one row per (micro-batch, tag). Tags compare exactly as stored.
-The names of some outputs keep the original report's wording: on
+Some output names are kept for compatibility with stored reports: on
 per-micro-batch rows, ``windows_appeared`` and ``unique_hashtags`` count rows.
 
 All rankings use a total order (ties broken by tag or time) so results are

@@ -1,6 +1,6 @@
 """The streaming job, in two modes, plus the ingest stream.
 
-Per-batch mode (the source's design): each micro-batch's own tag counts per
+Per-batch mode (the default): each micro-batch's own tag counts per
 window are written as deltas keyed by (batch, window, tag); nothing is held in
 Spark state, so late posts are never dropped. Deltas and post totals land in
 tables partitioned by (window_day, batch_id) with dynamic partition
@@ -200,7 +200,7 @@ def start_counts(records: DataFrame, tables: StreamTables, with_summaries: bool
 
 
 def as_written_batch(tables: StreamTables, size: str = WINDOW, rsd: float = 0.05):
-    """foreachBatch body of the source's summary as written.
+    """foreachBatch body of the legacy per-batch summary (last batch wins).
 
     Each batch overwrites the summaries of the windows it touched with its
     own figures: its post total, its approximate count of distinct tag arrays
