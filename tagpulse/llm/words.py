@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 
 CACHED_CHARS = 8_000_000
-_TAILED = re.compile(r"([^\W\d_]+)([.,;:!?]+)")
+_TAILED = re.compile(r"([^\W\d_]+)([^\w\s]+)")
 
 
 def blank_separated_words(text: str) -> list[str] | None:
@@ -94,7 +94,8 @@ def library_encoder(path: str) -> CachedEncoder:
     def encode_words(words: list[str]) -> list[bytes]:
         # words of letters are one unit each, so their ids can be told apart in a joined text
         letters = [w for w in words if w.isalpha()]
-        ids = np.array(tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+        joined = tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, "<u4")
         cuts = np.flatnonzero(ends[ids]) + 1
         if len(cuts) != len(letters):
             return [encode_text(w) for w in words]
