@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F, types as T
 
-from tagpulse.schemas import POST_FIELDS, post_schema
+from tagpulse.schemas import POST_FIELDS, POST_SCHEMA, post_schema
 
 # The producer writes event times as zoneless text in this pattern; the
 # session time zone (UTC) gives the instant.
@@ -21,34 +21,35 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-# Struct field that holds the payload text when the typed parse failed.
-CORRUPT = "_corrupt"
+# What a JSON value other than a string looks like when it is read as text.
+_OTHER_VALUE = r"(?s)^(-?\d+(\.\d+)?([eE][+-]?\d+)?|true|false|[\[{].*)$"
 
 
-def decode_payload(text: Column, fields=POST_FIELDS, corrupt: bool = False) -> Column:
-    """Permissive decode of a JSON post into a struct of ``fields``.
+def parse_payload(text: Column, fields=POST_FIELDS) -> Column:
+    """Strict parse of a JSON post into ``post``, a struct of ``fields``, and ``complete``.
 
-    Broken JSON, arrays and scalars give a struct of nulls; a field of the
-    wrong JSON type (a quoted number for ``likes``, a string for ``hashtags``)
-    is null while the other fields are kept; unknown fields are ignored.
-    With ``corrupt``, the struct also has a ``_corrupt`` field holding the
-    text of any record the parse flagged (broken, not an object, or a
-    mistyped field among ``fields``).
+    The parser stops at the end of the first value and would ignore what follows it. So the text
+    is parsed as a member of an object that has another member behind it: ``complete`` is 1 only
+    if the whole text is one JSON value. ``post`` is null unless that is an object. A field of the
+    wrong JSON type is null while the others are kept, except that text fields take any value (see
+    :func:`post_field`); unknown fields are ignored.
     """
-    schema = post_schema(fields)
-    if not corrupt:
-        return F.from_json(text, schema)
-    schema = schema.add(CORRUPT, T.StringType())
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
+    schema = T.StructType([T.StructField("post", post_schema(fields)),
+                           T.StructField("complete", T.IntegerType())])
+    whole = F.concat(F.lit('{"post":'), text, F.lit(',"complete":1}'))
+    return F.from_json(whole, schema, {"allowSingleQuotes": "false"})
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object.
+def post_field(post: Column, name: str, text: Column) -> Column:
+    """Field ``name`` of a parsed post; a text field that is no JSON string in ``text`` is null.
 
-    ``json_object_keys`` is null for truncated or invalid JSON and for any
-    JSON value that is not an object.
+    Only values that look like a number, a truth value or a nested value are looked up again.
     """
-    return F.json_object_keys(text).isNotNull()
+    field = post[name]
+    if not isinstance(POST_SCHEMA[name].dataType, T.StringType):
+        return field
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    return F.when(field.rlike(_OTHER_VALUE) & (kind != "STRING"), F.lit(None)).otherwise(field)
 
 
 def parse_event_time(text: Column, pattern: str = EVENT_TIME_PATTERN) -> Column:

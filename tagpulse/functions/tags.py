@@ -28,6 +28,7 @@ def normalized_tag(tag: Column) -> Column:
 
     Spark has no built-in Unicode normalisation, so this runs as an
     Arrow-batched pandas UDF. Callers apply it to distinct spellings (after
-    a group-by), never to every mention.
+    a group-by), never to every mention; it is declared nondeterministic so
+    that the optimizer moves no filter on its result below that group-by.
     """
-    return _normal_form_udf(tag)
+    return _normal_form_udf.asNondeterministic()(tag)

@@ -6,7 +6,7 @@ repeats: equal keys always carry equal values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tagpulse.functions.codec import time_text, to_json_object, utf8
 from tagpulse.operators.posts import BAD_TIME, record_outcome
@@ -32,17 +32,18 @@ def encode_post_messages(records: DataFrame) -> DataFrame:
     return encode_posts(objects.select("msg_partition", "msg_offset", *POST_FIELDS).distinct())
 
 
-def encode_count_messages(counts: DataFrame) -> DataFrame:
+def encode_count_messages(counts: DataFrame, batch: Column | None = None) -> DataFrame:
     """Stored count rows as messages: timestamp, hashtag, count, window_start, window_end.
 
     The key is the JSON array [timestamp, window_start, hashtag] of the row,
-    which identifies a stored row.
+    which identifies a stored row. With ``batch``, the id of the micro-batch that
+    counted the row takes the place of its timestamp.
     """
     ts, ws, we = (time_text(F.col(c)) for c in ("processed_at", "window_start", "window_end"))
     value = to_json_object(ts.alias("timestamp"), F.col("hashtag"),
                            F.col("tag_count").cast("bigint").alias("count"),
                            ws.alias("window_start"), we.alias("window_end"))
-    return counts.select(F.to_json(F.array(ts, ws, F.col("hashtag"))).alias("key"),
+    return counts.select(F.to_json(F.array(ts if batch is None else batch.cast("string"), ws, F.col("hashtag"))).alias("key"),
                          value.alias("value"))
 
 

@@ -15,8 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tagpulse.functions.codec import (CORRUPT, decode_payload, is_json_object,
-                                      parse_event_time, payload_text)
+from tagpulse.functions.codec import parse_event_time, parse_payload, payload_text, post_field
 from tagpulse.functions.windows import utc_day
 from tagpulse.schemas import POST_FIELDS
 
@@ -40,27 +39,26 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _decoded(records: DataFrame, fields, keep, corrupt: bool = False) -> DataFrame:
-    """Records with the payload parsed once into top-level post columns.
+def _decoded(records: DataFrame, fields, keep) -> DataFrame:
+    """``keep``, the post ``fields`` and ``timestamp``, and ``is_object`` of each record.
 
     The parse is the generator of an ``inline`` over a one-element array.
     Filters on the decoded columns then stop right above it instead of being
     pushed into the scan as extra copies of the parse.
     """
-    decode_fields = tuple(dict.fromkeys((*fields, "timestamp")))
-    if corrupt:
-        text = payload_text(F.col("msg_value")).alias("_text")
-        return records.select(*keep, text).select(
-            *keep, "_text", F.inline(F.array(decode_payload(F.col("_text"), decode_fields, True))))
+    fields = tuple(dict.fromkeys((*fields, "timestamp")))
     text = payload_text(F.col("msg_value"))
-    return records.select(*keep, F.inline(F.array(decode_payload(text, decode_fields))))
+    parsed = records.select(*keep, text.alias("_text"), F.inline(F.array(parse_payload(text, fields))))
+    post = F.when(F.col("complete") == 1, F.col("post"))
+    return parsed.select(*keep, *[post_field(post, f, F.col("_text")).alias(f) for f in fields],
+                         post.isNotNull().alias("is_object"))
 
 
 def decode_posts(records: DataFrame, fields=POST_FIELDS,
                  keep=("msg_partition", "msg_offset", "broker_ts")) -> DataFrame:
     """Decode each record's payload into post ``fields`` plus ``event_time``.
 
-    Never fails on a bad record: see :func:`decode_payload`. ``event_time``
+    Never fails on a bad record: see :func:`parse_payload`. ``event_time``
     is the ``timestamp`` text read as UTC when it matches
     ``yyyy-MM-dd HH:mm:ss`` exactly, else null. Records are not deduplicated.
     """
@@ -97,13 +95,10 @@ def record_outcome(records: DataFrame, fields=("hashtags",)) -> DataFrame:
     without a parseable event time).
     """
     keep = [c for c in records.columns if c not in fields]
-    decoded = _decoded(records, fields, keep, corrupt=True)
+    decoded = _decoded(records, fields, keep)
     event_time = parse_event_time(F.col("timestamp"))
-    # A record the typed parse flagged is re-checked for object shape; clean
-    # records (nearly all) are parsed once.
-    not_object = F.col(CORRUPT).isNotNull() & ~is_json_object(F.col("_text"))
     reason = (F.when(F.col("msg_value").isNull() | (F.length("msg_value") == 0), F.lit(NO_VALUE))
-              .when(not_object, F.lit(NOT_OBJECT))
+              .when(~F.col("is_object"), F.lit(NOT_OBJECT))
               .when(event_time.isNull(), F.lit(BAD_TIME)))
     return decoded.select(*keep, reason.alias("reason"), *fields)
 

@@ -64,13 +64,11 @@ def tag_pair_counts(posts: DataFrame) -> DataFrame:
     work is bounded by the post's own array; hot pairs are pre-summed in each
     task before the shuffle.
     """
-    tags = F.array_sort(F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull())))
-    pairs = F.flatten(F.transform(tags, lambda a, i: F.transform(
-        F.slice(tags, i + 2, F.greatest(F.size(tags) - i - 1, F.lit(0))),
-        lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
-    return (posts.select(F.explode(pairs).alias("pair"))
-            .groupBy(F.col("pair.tag_a").alias("tag_a"), F.col("pair.tag_b").alias("tag_b"))
-            .agg(F.count(F.lit(1)).alias("posts")))
+    tags = posts.select(F.array_sort(F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull()))).alias("tags"))
+    firsts = tags.select("tags", F.posexplode("tags").alias("position", "tag_a"))
+    later = F.slice("tags", F.col("position") + 2, F.size("tags"))
+    return (firsts.select("tag_a", F.explode(later).alias("tag_b"))
+            .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts")))
 
 
 def tag_mention_totals(posts: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def window_distinct_tags(posts: DataFrame, size: str = WINDOW) -> DataFrame:
 
 
 def window_distinct_tags_approx(posts: DataFrame, size: str = WINDOW,
-                                rsd: float = 0.05) -> DataFrame:
+                                rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ distinct-tag estimate per window (relative std dev ``rsd``).
 
     Each task builds one sketch per window and only sketches are shuffled, so

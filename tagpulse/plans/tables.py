@@ -22,7 +22,7 @@ from tagpulse.plans.posts import counted_posts
 from tagpulse.plans.reports import stream_summaries
 from tagpulse.schemas import SUMMARY_SCHEMA
 from tagpulse.session import checkpoint_root, run_folder
-from tagpulse.sources.store import (clear_day_partitions, path_exists, read_day_partitioned,
+from tagpulse.sources.store import (clear_day_partitions, read_day_partitioned,
                                     replace_table, write_day_partitions)
 
 WINDOW_COUNTS_BY_DAY = T.StructType([
@@ -110,4 +110,4 @@ def export_window_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = ["refresh_summaries", "refresh_window_summaries", "merge_counts", "merge_count_totals",
            "backfill_counts", "backfill_window_counts", "export_counts_by_day",
-           "export_window_counts_by_day", "path_exists"]
+           "export_window_counts_by_day"]

@@ -47,6 +47,20 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("most_popular_hashtag", T.StringType()),
 ])
 
+# Tables of the streaming job. Columns after the rows' own are partition columns.
+SEEN_SCHEMA = "msg_partition int, msg_offset bigint, block string, batch_id bigint"
+POSTS_SCHEMA = """msg_partition int, msg_offset bigint, broker_ts timestamp, user_id string,
+    timestamp string, content string, hashtags array<string>, location string, likes int,
+    retweets int, event_time timestamp, event_day date, batch_id bigint"""
+COUNT_DELTA_SCHEMA = """window_start timestamp, window_end timestamp, hashtag string, count bigint,
+    processed_at timestamp, window_day date, batch_id bigint"""
+POST_DELTA_SCHEMA = "window_start timestamp, total_tweets bigint, window_day date, batch_id bigint"
+WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, count bigint"
+SUMMARY_BY_DAY_SCHEMA = """window_start timestamp, window_end timestamp, total_tweets bigint,
+    unique_hashtags bigint, most_popular_hashtag string, window_day date"""
+MESSAGE_SCHEMA = "key string, value string, batch_id bigint"
+DROP_SCHEMA = "records_read bigint, dropped_posts bigint, batch_id bigint"
+
 # One JSON digest per batch-report run.
 BATCH_DIGEST_SCHEMA = T.StructType([
     T.StructField("execution_time", T.DoubleType()),

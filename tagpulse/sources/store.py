@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 
@@ -25,6 +25,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return fs.getFileStatus(hpath).isFile()
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str | None:
     """Write ``df`` as the table at ``path``, keeping the old table until it succeeds.
 
@@ -54,10 +59,33 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str | None:
     return previous
 
 
-def write_day_partitions(df: DataFrame, path: str, day: str = "day") -> None:
-    """Write ``df`` partitioned by ``day``, replacing only the days present in ``df``."""
+def create_table(spark: SparkSession, path: str) -> None:
+    """Create the folder of an empty table if absent; readers declare its schema."""
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def read_partitions(spark: SparkSession, path: str, column: str, values: list, schema: StructType | str) -> DataFrame:
+    """The rows of some partitions of the table at ``path``; no other folder is listed or read."""
+    folders = [f"{path}/{column}={value}" for value in values]
+    folders = [folder for folder in folders if path_exists(spark, folder)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def write_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` partitioned by ``columns``, replacing only the partitions present in ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day).parquet(path))
+     .partitionBy(*columns).parquet(path))
+
+
+def write_day_partitions(df: DataFrame, path: str, day: str = "day") -> None:
+    """Write ``df`` partitioned by ``day``, replacing only the days present in ``df``.
+
+    Rows are brought together by day first, so that a day has few files; large days are split.
+    """
+    write_partitions(df.hint("rebalance", F.col(day)), path, day)
 
 
 def clear_day_partitions(spark: SparkSession, path: str, days, schema: StructType,

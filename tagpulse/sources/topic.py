@@ -1,18 +1,19 @@
 """The post topic and the result topics.
 
 With the Kafka connector on the classpath, ``format="kafka"`` reads and writes
-a real topic. Without it, a topic is a folder of Parquet segment files with
-the same record columns; a streaming read takes one segment per micro-batch,
-in name order, like consuming a log in offset order.
+a real topic. Without it, a topic is a Parquet table with the same record
+columns, streamed file by file.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tagpulse.schemas import TOPIC_RECORD_SCHEMA
+from tagpulse.sources.store import is_file
+
+# The file source leaves out files that are older than the newest by more than this.
+NEVER_TOO_OLD = "1000000d"
 
 
 def from_kafka_columns(df: DataFrame) -> DataFrame:
@@ -29,13 +30,13 @@ def from_kafka_columns(df: DataFrame) -> DataFrame:
 
 def read_topic_stream(spark: SparkSession, location: str, *, format: str = "files",
                       starting_offsets: str = "earliest",
-                      segments_per_batch: int = 1, **options) -> DataFrame:
+                      files_per_batch: int = 1, **options) -> DataFrame:
     """Stream of topic records.
 
     ``format="kafka"``: ``location`` is the topic name and ``options`` carry
     ``kafka.bootstrap.servers`` and any consumer settings (for instance
-    ``maxOffsetsPerTrigger``). ``format="files"``: ``location`` is a segment
-    folder written by :func:`write_topic_segments`.
+    ``maxOffsetsPerTrigger``). ``format="files"``: ``location`` is a stored copy of
+    the topic, one Parquet file or a folder of them, in any order.
     """
     if format == "kafka":
         raw = (spark.readStream.format("kafka")
@@ -43,52 +44,13 @@ def read_topic_stream(spark: SparkSession, location: str, *, format: str = "file
                .option("startingOffsets", starting_offsets)
                .options(**options).load())
         return from_kafka_columns(raw)
-    return (spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-            .option("maxFilesPerTrigger", segments_per_batch)
-            .option("maxFileAge", "3650d")
-            .options(**options).parquet(location))
-
-
-def write_topic_segments(records: DataFrame, location: str,
-                         segment: str = "1 day", mode: str = "overwrite") -> None:
-    """Lay topic records out as time-ordered segment files.
-
-    Each segment holds the records whose broker time falls in one ``segment``
-    slice, so a streaming read sees the records in arrival order, one slice per
-    micro-batch. Each slice is written by its own task, sorted by arrival.
-    """
-    seg = F.date_format(F.window("broker_ts", segment).start, "yyyyMMddHHmmss")
-    (records.select(*TOPIC_RECORD_SCHEMA.fieldNames())
-     .withColumn("segment", seg)
-     .repartition("segment")
-     .sortWithinPartitions("segment", "broker_ts", "msg_partition", "msg_offset")
-     .write.mode(mode).partitionBy("segment").parquet(location))
-
-
-def order_segments(spark: SparkSession, location: str) -> None:
-    """Stamp each segment file with its segment's start time as modification time.
-
-    A streaming file source takes files oldest first; the stamps make that
-    the segments' time order whatever order the writing tasks finished in.
-    Only files of the segment folder written by :func:`write_topic_segments`
-    are touched.
-    """
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(location)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        path = files.next().getPath()
-        segment = path.getParent().getName()
-        if not segment.startswith("segment=") or not path.getName().endswith(".parquet"):
-            continue
-        stamp = dt.datetime.strptime(segment[len("segment="):], "%Y%m%d%H%M%S")
-        fs.setTimes(path, int(stamp.replace(tzinfo=dt.timezone.utc).timestamp() * 1000), -1)
-
-
-def message_frame(key: Column, value: Column, df: DataFrame) -> DataFrame:
-    """Messages as (key, value) columns, the shape a topic sink expects."""
-    return df.select(key.alias("key"), value.alias("value"))
+    stream = (spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+              .option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", NEVER_TOO_OLD).options(**options))
+    if is_file(spark, location):  # a stream reads folders, so the others in this one are left out
+        folder, _, name = location.rpartition("/")
+        return stream.option("pathGlobFilter", name).parquet(folder)
+    return stream.parquet(location)
 
 
 def write_messages(messages: DataFrame, location: str, *, format: str = "files",

@@ -16,29 +16,31 @@ in append mode; each window is emitted once, after the watermark passes its
 end, and posts behind the watermark are dropped (counted in the query
 progress). Results go to Spark's file sink, which commits exactly once.
 
-Redelivered records (same partition and offset) are dropped with
-``dropDuplicatesWithinWatermark``: on broker time in per-batch mode, on the
-event-time watermark in stateful mode. State for a key lives for the
-watermark delay, so it stays bounded however long the stream runs.
+Redelivered records (same partition and offset) count once. Per-batch mode keeps
+the keys of all records in a table by offset block and batch, and reads the blocks
+that a batch touches, so that a copy is found however late it comes and a new
+record is never taken for one. Stateful mode holds keys until their window closes.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tagpulse.functions.windows import WINDOW, utc_day, window_end, window_start
 from tagpulse.operators import messages as E
 from tagpulse.operators import posts as P
 from tagpulse.operators import windows as W
 from tagpulse.operators.lateness import WATERMARK_DELAY
-from tagpulse.sources.store import path_exists, write_day_partitions
+from tagpulse.schemas import (COUNT_DELTA_SCHEMA, DROP_SCHEMA, POST_DELTA_SCHEMA, SEEN_SCHEMA,
+                              SUMMARY_BY_DAY_SCHEMA)
+from tagpulse.sources.store import (create_table, path_exists, read_partitions, write_day_partitions,
+                                    write_partitions)
 from tagpulse.sources.topic import write_messages
 
-DEDUPE_HORIZON = "1 day"
+OFFSETS_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -83,58 +85,92 @@ class StreamTables:
     def stateful_summaries(self) -> str:
         return f"{self.root}/stateful_summaries"
 
+    @property
+    def drops(self) -> str:
+        return f"{self.root}/watermark_drops"
+
+    def seen(self, query: str) -> str:
+        return f"{self.root}/seen_records/{query}"
+
+    def batch_times(self, query: str) -> str:
+        return f"{self.root}/batch_times/{query}"
+
     def checkpoint(self, query: str) -> str:
         return f"{self.root}/_checkpoints/{query}"
 
 
-def distinct_stream(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Topic records with redelivered copies dropped (within ``horizon`` of broker time)."""
-    return (records.withWatermark("broker_ts", horizon)
-            .dropDuplicatesWithinWatermark(P.RECORD_KEY))
+def unseen_records(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The records of ``batch`` that no other batch has brought, noted in the table at ``path``.
 
+    Keys noted by the same batch are left out of the comparison, so a replayed batch has the
+    same records again. Copies within the batch stay.
+    """
+    block = F.concat_ws("-", "msg_partition", F.floor(F.col("msg_offset") / OFFSETS_PER_BLOCK))
+    keys = batch.select(*P.RECORD_KEY, block.alias("block"))
+    blocks = [r.block for r in keys.select("block").distinct().collect()]  # one per million offsets
+    seen = read_partitions(batch.sparkSession, path, "block", blocks, SEEN_SCHEMA)
+    earlier = seen.where(F.col("batch_id") != batch_id).select(*P.RECORD_KEY)
+    write_partitions(keys.join(earlier, P.RECORD_KEY, "left_anti").distinct()
+                     .withColumn("batch_id", F.lit(batch_id)), path, "block", "batch_id")
+    return batch.join(earlier, P.RECORD_KEY, "left_anti")
+
+
+def batch_time(spark: SparkSession, batch_id: int, path: str) -> Column:
+    """When a batch was first processed, to the second; a replay gets the stored time."""
+    folder = f"{path}/{batch_id}"
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        now = spark.range(1).select(F.date_trunc("second", F.current_timestamp()).alias("processed_at"))
+        now.write.mode("overwrite").parquet(folder)
+    return F.lit(spark.read.schema("processed_at timestamp").parquet(folder).first()[0])
+
+
+def start_batches(records: DataFrame, tables: StreamTables, name: str, body, trigger: dict | None = None):
+    """Run ``body(batch, batch_id)`` on every micro-batch that has records not seen before."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not batch.isEmpty():
+                body(unseen_records(batch, batch_id, tables.seen(name)), batch_id)
+        finally:
+            batch.unpersist()
 
-def _write_batch_partitions(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("window_day", "batch_id").parquet(path))
+    return (records.writeStream.foreachBatch(run)
+            .option("checkpointLocation", tables.checkpoint(name))
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
 
 
 # ---------------------------------------------------------------- ingest
 
 def ingest_batch(tables: StreamTables):
-    """foreachBatch body: quarantine bad records, append timed posts by event day."""
+    """Batch body: quarantine bad records, append timed posts by event day."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            bad = P.quarantine_bad_messages(batch).withColumn("batch_id", F.lit(batch_id))
-            (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(tables.quarantine))
-            posts = (P.decode_posts(batch).where(F.col("event_time").isNotNull())
-                     .withColumn("event_day", utc_day(F.col("event_time")))
-                     .withColumn("batch_id", F.lit(batch_id)))
-            (posts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_day", "batch_id").parquet(tables.posts))
-        finally:
-            batch.unpersist()
+        bad = P.quarantine_bad_messages(batch).withColumn("batch_id", F.lit(batch_id))
+        write_partitions(bad, tables.quarantine, "batch_id")
+        posts = (P.decode_post_messages(batch).where(F.col("event_time").isNotNull())
+                 .withColumn("event_day", utc_day(F.col("event_time")))
+                 .withColumn("batch_id", F.lit(batch_id)))
+        write_partitions(posts, tables.posts, "event_day", "batch_id")
     return run
 
 
 def start_ingest(records: DataFrame, tables: StreamTables, trigger: dict | None = None):
     """Start the ingest query over a stream of topic records."""
-    return (distinct_stream(records).writeStream
-            .foreachBatch(ingest_batch(tables))
-            .option("checkpointLocation", tables.checkpoint("ingest"))
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+    create_table(records.sparkSession, tables.posts)
+    create_table(records.sparkSession, tables.quarantine)
+    return start_batches(records, tables, "ingest", ingest_batch(tables), trigger)
 
 
 # ---------------------------------------------------------------- per-batch mode
 
-def summaries_of_days(spark: SparkSession, tables: StreamTables, days: list,
-                      size: str = WINDOW) -> DataFrame:
-    """Cumulative summaries of every window in ``days``, from the stored deltas."""
-    counts = (spark.read.parquet(tables.counts).where(F.col("window_day").isin(days))
+def cumulative_summaries(spark: SparkSession, tables: StreamTables, windows: DataFrame, days: list,
+                         size: str = WINDOW) -> DataFrame:
+    """Cumulative summaries of ``windows``, which lie in ``days``, from the stored deltas."""
+    counts = (read_partitions(spark, tables.counts, "window_day", days, COUNT_DELTA_SCHEMA)
+              .join(windows, "window_start", "left_semi")
               .groupBy("window_start", "hashtag").agg(F.sum("count").alias("count")))
-    posts = (spark.read.parquet(tables.post_counts).where(F.col("window_day").isin(days))
+    posts = (read_partitions(spark, tables.post_counts, "window_day", days, POST_DELTA_SCHEMA)
+             .join(windows, "window_start", "left_semi")
              .groupBy("window_start").agg(F.sum("total_tweets").alias("total_tweets")))
     top = F.min(F.struct((-F.col("count")).alias("neg"), F.col("hashtag").alias("tag")))
     tags = counts.groupBy("window_start").agg(F.count(F.lit(1)).alias("unique_hashtags"),
@@ -147,69 +183,66 @@ def summaries_of_days(spark: SparkSession, tables: StreamTables, days: list,
                     utc_day(F.col("window_start")).alias("window_day")))
 
 
+def upsert_summaries(spark: SparkSession, fresh: DataFrame, days: list, path: str) -> None:
+    """Replace the summaries of the windows in ``fresh``; only their ``days`` are rewritten."""
+    stored = read_partitions(spark, path, "window_day", days, SUMMARY_BY_DAY_SCHEMA)
+    kept = stored.join(fresh.select("window_start"), "window_start", "left_anti")
+    # the write replaces the folders that it reads, so its rows are stored elsewhere first
+    write_day_partitions(kept.unionByName(fresh).checkpoint(), path, day="window_day")
+
+
+def touched_days(df: DataFrame) -> list:
+    return sorted(r.window_day for r in df.select("window_day").distinct().collect())
+
+
 def count_batch(tables: StreamTables, with_summaries: bool = True, size: str = WINDOW):
-    """foreachBatch body of per-batch mode: deltas, summaries, then messages."""
+    """Batch body of per-batch mode: deltas, summaries, then messages."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
-        processed_at = F.lit(dt.datetime.now(dt.timezone.utc).replace(microsecond=0,
-                                                                       tzinfo=None)
-                             .isoformat(sep=" ")).cast("timestamp")
         posts = P.timed_posts(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        deltas = (W.hashtag_window_counts(posts, size)
+                  .withColumn("processed_at", batch_time(spark, batch_id, tables.batch_times("counts")))
+                  .withColumn("window_day", utc_day(F.col("window_start")))
+                  .withColumn("batch_id", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK))
+        totals = (W.window_post_totals(posts, size)
+                  .withColumn("window_day", utc_day(F.col("window_start")))
+                  .withColumn("batch_id", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            deltas = (W.hashtag_window_counts(posts, size)
-                      .withColumn("processed_at", processed_at)
-                      .withColumn("window_day", utc_day(F.col("window_start")))
-                      .withColumn("batch_id", F.lit(batch_id))
-                      .persist(StorageLevel.MEMORY_AND_DISK))
-            totals = (W.window_post_totals(posts, size)
-                      .withColumn("window_day", utc_day(F.col("window_start")))
-                      .withColumn("batch_id", F.lit(batch_id)))
-            _write_batch_partitions(deltas, tables.counts)
-            _write_batch_partitions(totals, tables.post_counts)
-            count_msgs = E.encode_count_messages(
-                deltas.select("processed_at", "hashtag", F.col("count").alias("tag_count"),
-                              "window_start", "window_end"))
-            key = F.to_json(F.array(F.lit(str(batch_id)), F.col("key")))
-            write_messages(count_msgs.withColumn("key", key).withColumn("batch_id", F.lit(batch_id)),
+            write_partitions(deltas, tables.counts, "window_day", "batch_id")
+            write_partitions(totals, tables.post_counts, "window_day", "batch_id")
+            counted = deltas.withColumnRenamed("count", "tag_count")
+            messages = E.encode_count_messages(counted, batch=F.lit(batch_id))
+            write_messages(messages.withColumn("batch_id", F.lit(batch_id)),
                            tables.count_topic, mode="overwrite", partition_by=["batch_id"])
             if with_summaries:
-                touched = totals.select("window_start").distinct()
-                days = sorted({r.window_day for r in totals.select("window_day").distinct().collect()})
-                summaries = summaries_of_days(spark, tables, days, size).checkpoint()
-                write_day_partitions(summaries, tables.summaries, day="window_day")
-                changed = summaries.join(touched, "window_start", "left_semi")
-                write_messages(E.encode_summary_messages(changed).withColumn("batch_id", F.lit(batch_id)),
+                days = touched_days(totals)
+                windows = totals.select("window_start")
+                fresh = cumulative_summaries(spark, tables, windows, days, size).checkpoint()
+                upsert_summaries(spark, fresh, days, tables.summaries)
+                write_messages(E.encode_summary_messages(fresh).withColumn("batch_id", F.lit(batch_id)),
                                tables.summary_topic, mode="overwrite", partition_by=["batch_id"])
-            deltas.unpersist()
         finally:
-            posts.unpersist()
+            for df in (totals, deltas, posts):
+                df.unpersist()
     return run
 
 
 def start_counts(records: DataFrame, tables: StreamTables, with_summaries: bool = True,
                  trigger: dict | None = None):
     """Start the per-batch counting query (counts and, optionally, summaries)."""
-    name = "counts_and_summaries" if with_summaries else "counts"
-    return (distinct_stream(records).writeStream
-            .foreachBatch(count_batch(tables, with_summaries))
-            .option("checkpointLocation", tables.checkpoint(name))
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+    for path in (tables.counts, tables.post_counts, tables.summaries, tables.count_topic, tables.summary_topic):
+        create_table(records.sparkSession, path)
+    return start_batches(records, tables, "counts", count_batch(tables, with_summaries), trigger)
 
 
 def as_written_batch(tables: StreamTables, size: str = WINDOW, rsd: float = 0.05):
-    """foreachBatch body of the legacy per-batch summary (last batch wins).
+    """Batch body of the legacy per-batch summary (last batch wins).
 
     Each batch overwrites the summaries of the windows it touched with its
     own figures: its post total, its approximate count of distinct tag arrays
     and its leading tag (highest count, then smallest tag).
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
         posts = P.timed_posts(batch).withColumn("window_start", window_start(F.col("event_time"), size))
         own = posts.groupBy("window_start").agg(
             F.count(F.lit(1)).alias("total_tweets"),
@@ -218,54 +251,42 @@ def as_written_batch(tables: StreamTables, size: str = WINDOW, rsd: float = 0.05
         fresh = (own.join(top, "window_start", "left")
                  .select("window_start", window_end(F.col("window_start"), size).alias("window_end"),
                          "total_tweets", "unique_hashtags", "most_popular_hashtag",
-                         utc_day(F.col("window_start")).alias("window_day"))).persist()
-        days = sorted({r.window_day for r in fresh.select("window_day").distinct().collect()})
-        merged = fresh
-        if path_exists(spark, tables.summaries):
-            stored = spark.read.parquet(tables.summaries).where(F.col("window_day").isin(days))
-            kept = stored.join(fresh.select("window_start"), "window_start", "left_anti")
-            merged = kept.unionByName(fresh).checkpoint()
-        write_day_partitions(merged, tables.summaries, day="window_day")
-        fresh.unpersist()
+                         utc_day(F.col("window_start")).alias("window_day"))).checkpoint()
+        upsert_summaries(batch.sparkSession, fresh, touched_days(fresh), tables.summaries)
     return run
 
 
 def start_as_written(records: DataFrame, tables: StreamTables, trigger: dict | None = None):
-    return (distinct_stream(records).writeStream
-            .foreachBatch(as_written_batch(tables))
-            .option("checkpointLocation", tables.checkpoint("as_written"))
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+    create_table(records.sparkSession, tables.summaries)
+    return start_batches(records, tables, "as_written", as_written_batch(tables), trigger)
 
 
 # ---------------------------------------------------------------- stateful mode
 
-def stateful_posts(records: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Distinct timed posts of a record stream under an event-time watermark.
+def stateful_posts(records: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW) -> DataFrame:
+    """Distinct timed posts of a record stream with their ``window``, under an event-time watermark.
 
-    A query has one watermark, so copies are dropped on the event-time
-    watermark (a copy carries its original's event time); posts already
-    behind the watermark are dropped here and counted in the progress.
+    The window is part of a record's key, so state lasts until the watermark closes the window,
+    and only posts whose window is closed are dropped (and counted in the progress).
     """
     return (P.timed_posts(records, dedupe=False)
             .withWatermark("event_time", delay)
-            .dropDuplicatesWithinWatermark(P.RECORD_KEY))
+            .withColumn("window", F.window("event_time", size))
+            .dropDuplicates([*P.RECORD_KEY, "window"]))
 
 
-def stateful_counts(posts: DataFrame, size: str = WINDOW) -> DataFrame:
+def stateful_counts(posts: DataFrame) -> DataFrame:
     """Tag counts per window, emitted once the watermark closes the window."""
-    return (posts.select(F.window("event_time", size).alias("window"),
-                         F.explode("hashtags").alias("hashtag"))
+    return (posts.select("window", F.explode("hashtags").alias("hashtag"))
             .where(F.col("hashtag").isNotNull())
             .groupBy("window", "hashtag").agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "hashtag", "count"))
 
 
-def stateful_summaries(posts: DataFrame, size: str = WINDOW) -> DataFrame:
+def stateful_summaries(posts: DataFrame) -> DataFrame:
     """Window summaries as two chained stateful aggregates (see window_tag_profile)."""
-    rows = posts.select(F.window("event_time", size).alias("window"),
-                        F.posexplode_outer("hashtags").alias("pos", "hashtag"))
+    rows = posts.select("window", F.posexplode_outer("hashtags").alias("pos", "hashtag"))
     per_tag = rows.groupBy("window", "hashtag").agg(
         F.count("hashtag").alias("mentions"),
         F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("posts"))
@@ -281,25 +302,53 @@ def stateful_summaries(posts: DataFrame, size: str = WINDOW) -> DataFrame:
                     F.col("top.tag").alias("most_popular_hashtag")))
 
 
-def stateful_post_totals(posts: DataFrame, size: str = WINDOW) -> DataFrame:
+def stateful_post_totals(posts: DataFrame) -> DataFrame:
     """Posts per window under the watermark; its dropped-row count is in posts."""
-    return (posts.groupBy(F.window("event_time", size).alias("window"))
-            .agg(F.count(F.lit(1)).alias("total_tweets"))
+    return (posts.groupBy("window").agg(F.count(F.lit(1)).alias("total_tweets"))
             .select(F.col("window.start").alias("window_start"), "total_tweets"))
 
 
 def start_stateful(result: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
     """Append a stateful result to a Parquet folder (exactly-once file sink)."""
+    create_table(result.sparkSession, path)
     return (result.writeStream.outputMode("append").format("parquet")
             .option("path", path).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 
-def dropped_by_watermark(query) -> list[tuple[int, int, int]]:
-    """(batch_id, input rows, rows dropped by the watermark) for each recorded batch."""
-    out = []
-    for progress in query.recentProgress:
-        dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
-        out.append((progress.batchId, progress.numInputRows, dropped))
-    return out
+def start_console(result: DataFrame, checkpoint: str, output_mode: str = "append",
+                  trigger: dict | None = None):
+    """Print a stream, for instance of decoded posts, batch by batch."""
+    return (result.writeStream.outputMode(output_mode).format("console").option("truncate", False)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
+
+
+def await_all(queries: list) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
+def log_drops(spark: SparkSession, query, path: str) -> None:
+    """Write each batch's input rows and rows dropped by the watermark until ``query`` ends.
+
+    The table at ``path`` has one partition per batch and outlives the query, so figures from
+    before a restart stay.
+    """
+    create_table(spark, path)
+    last, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(2)
+        rows = [(p.numInputRows, sum(op.numRowsDroppedByWatermark for op in p.stateOperators), p.batchId)
+                for p in query.recentProgress if p.batchId > last]
+        if rows:
+            last = rows[-1][-1]
+            write_partitions(spark.createDataFrame(rows, DROP_SCHEMA), path, "batch_id")

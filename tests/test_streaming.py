@@ -1,11 +1,15 @@
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from tagpulse import schemas
 from tagpulse.operators import posts_sql, windows_sql
 from tagpulse.operators import windows as W
 from tagpulse.plans import streams as jobs
-from tagpulse.plans.posts import counted_posts, topic_records
-from tagpulse.sources.topic import order_segments, read_topic_stream, write_topic_segments
+from tagpulse.plans.posts import counted_posts, decode_post_messages, topic_records
+from tagpulse.sources.topic import read_topic_stream
 from tagpulse.streaming import pipeline as S
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows, normalized
@@ -26,46 +30,97 @@ def test_stream_counts_and_summaries_equal_batch(spark, small):
                      windows_sql.WINDOW_SUMMARY_RECOMPUTE, small)
 
 
-def test_restart_between_batches_neither_loses_nor_double_counts(spark, small, tmp_path):
+def append(df, path):
+    """Add ``df`` to a topic as one file, so that it arrives as one micro-batch."""
+    df.coalesce(1).write.mode("append").parquet(path)
+
+
+def drain(spark, topic, tables):
+    S.await_all([S.start_counts(read_topic_stream(spark, topic), tables),
+                 S.start_ingest(read_topic_stream(spark, topic), tables)])
+
+
+@pytest.mark.parametrize("split", ["topic partition", "newest first"])
+def test_results_do_not_depend_on_the_split(spark, small, tmp_path, split):
     records = topic_records(spark, small)
-    mid = records.agg(F.expr("percentile_approx(unix_seconds(broker_ts), 0.5)")).first()[0]
+    week = F.floor(F.unix_seconds("broker_ts") / (8 * 86400))
+    part = F.col("msg_partition") if split == "topic partition" else -week
+    parts = sorted(r[0] for r in records.select(part).distinct().collect())
     topic, tables = str(tmp_path / "topic"), S.StreamTables(str(tmp_path / "run"))
-    first = records.where(F.unix_seconds("broker_ts") < mid)
-    rest = records.where(F.unix_seconds("broker_ts") >= mid)
-    write_topic_segments(first, topic, segment="7 days")
-    order_segments(spark, topic)
-    S.start_counts(read_topic_stream(spark, topic), tables).awaitTermination()
-    # a redelivered copy of an already counted record arrives after the restart
-    write_topic_segments(rest.unionByName(first.limit(3)), topic, segment="7 days", mode="append")
-    order_segments(spark, topic)
-    S.start_counts(read_topic_stream(spark, topic), tables).awaitTermination()
+    append(records.where(part == parts[0]), topic)
+    drain(spark, topic, tables)
+    # the query restarts here; copies of counted records come with the next batch
+    append(records.where(part == parts[1]).unionByName(records.where(part == parts[0]).limit(3)), topic)
+    for value in parts[2:]:
+        append(records.where(part == value), topic)
+    drain(spark, topic, tables)
     got = (spark.read.parquet(tables.counts).groupBy("window_start", "hashtag")
            .agg(F.sum("count").alias("count")))
     want = W.hashtag_window_counts(counted_posts(spark, small)).select("window_start", "hashtag", "count")
     assert normalized(got.collect()) == normalized(want.collect())
     summaries = spark.read.parquet(tables.summaries).drop("window_day")
-    assert normalized(summaries.collect()) == normalized(
-        W.window_summary(counted_posts(spark, small)).collect())
+    assert normalized(summaries.collect()) == normalized(W.window_summary(counted_posts(spark, small)).collect())
+    posts = spark.read.parquet(tables.posts).drop("event_day", "batch_id")
+    timed = decode_post_messages(spark, small).where("event_time is not null")
+    assert normalized(posts.collect()) == normalized(timed.select(posts.columns).collect())
 
 
 def test_replayed_batch_changes_nothing(spark, small, tmp_path):
     tables = S.StreamTables(str(tmp_path / "run"))
     batch = topic_records(spark, small)
-    run = S.count_batch(tables)
-    run(batch, 0)
-    once = normalized(spark.read.parquet(tables.counts).drop("processed_at").collect())
-    run(batch, 0)
-    again = normalized(spark.read.parquet(tables.counts).drop("processed_at").collect())
-    assert once == again
-    msgs = spark.read.parquet(tables.count_topic)
-    assert msgs.count() == msgs.select("key").distinct().count()
-
-
-def test_stateful_results_are_closed_windows_of_batch_result(spark, small):
-    counts = jobs.stream_stateful_counts(spark, small)
-    batch = W.hashtag_window_counts(counted_posts(spark, small))
-    over = counts.join(batch, ["window_start", "hashtag"], "left").where(
-        batch["count"].isNull() | (counts["count"] > batch["count"]))
-    assert over.count() == 0
-    report = jobs.stream_late_drop_report(spark, small)
-    assert report.agg(F.sum("records_read")).first()[0] == topic_records(spark, small).count()
+
+    def written():
+        S.count_batch(tables)(S.unseen_records(batch, 0, tables.seen("counts")), 0)
+        return [normalized(spark.read.parquet(path).collect())
+                for path in (tables.counts, tables.summaries, tables.count_topic, tables.summary_topic)]
+
+    once = written()
+    assert once == written() and all(once)
+    messages = spark.read.parquet(tables.count_topic)
+    assert messages.count() == messages.select("key").distinct().count()
+
+
+@pytest.mark.parametrize("job", [name for name in dir(jobs) if name.startswith("stream_") and name != "stream_topic"]
+                         + ["ingest_post_messages"])
+def test_an_empty_topic_gives_no_rows(spark, tmp_path, job):
+    spark.createDataFrame([], schemas.TOPIC_RECORD_SCHEMA).write.parquet(f"{tmp_path}/post_messages.parquet")
+    rows = getattr(jobs, job)(spark, str(tmp_path)).collect()
+    assert all(r.records_read == 0 for r in rows) if job == "stream_late_drop_report" else not rows
+
+
+# Made-up posts: the one at 10:05 comes behind the watermark of 10:12:30, but its window is open;
+# the one at 09:50 comes after its window was closed. Both come two batches after the post that
+# moves the watermark, since a batch drops by the watermark that the batch before it started with.
+ARRIVALS = [[("10:22:30", ["a"])], [("10:23:00", ["a"])], [("10:05:00", ["b", "b"]), ("10:05:00", ["b", "b"]), ("09:50:00", ["late"])],
+            [("10:59:00", [])], [("11:30:00", [])]]
+
+
+def test_only_posts_of_closed_windows_are_dropped(spark, tmp_path):
+    topic, offset = str(tmp_path / "post_messages.parquet"), 0
+    for posts in ARRIVALS:
+        rows = []
+        for time, tags in posts:
+            value = json.dumps({"timestamp": f"2024-01-01 {time}", "hashtags": tags}).encode()
+            offset += time != "10:05:00" or not rows  # the second copy is a redelivery
+            rows.append((offset, 0, "posts.raw", None, value, dt.datetime(2024, 1, 1, 12)))
+        append(spark.createDataFrame(rows, schemas.TOPIC_RECORD_SCHEMA), topic)
+    at = lambda h, m: dt.datetime(2024, 1, 1, h, m)
+    counts = {(r.window_start, r.hashtag, r["count"]) for r in jobs.stream_stateful_counts(spark, str(tmp_path)).collect()}
+    assert counts == {(at(10, 0), "b", 2), (at(10, 15), "a", 2)}
+    summaries = jobs.stream_stateful_window_summaries(spark, str(tmp_path)).collect()
+    assert {(r.window_start, r.total_tweets, r.unique_hashtags, r.most_popular_hashtag) for r in summaries} == {
+        (at(10, 0), 1, 1, "b"), (at(10, 15), 2, 1, "a"), (at(10, 45), 1, 0, None)}
+    report = jobs.stream_late_drop_report(spark, str(tmp_path)).collect()
+    assert (sum(r.records_read for r in report), sum(r.dropped_posts for r in report)) == (7, 1)
+
+
+def test_queries_run_together_and_a_failure_is_raised(spark, small, tmp_path):
+    records = read_topic_stream(spark, f"{small}/post_messages.parquet")
+    tables = S.StreamTables(str(tmp_path))
+    S.await_all([S.start_console(records.select("msg_offset"), tables.checkpoint("console")), S.start_ingest(records, tables)])
+    assert spark.read.parquet(tables.posts).count()
+    broken = records.select(F.raise_error(F.lit("made to fail")).alias("x"))
+    with pytest.raises(Exception, match="made to fail"):
+        S.await_all([S.start_console(records.select("msg_offset"), tables.checkpoint("again"), trigger={"processingTime": "1 second"}),
+                     S.start_console(broken, tables.checkpoint("broken"))])
+    assert not spark.streams.active
