@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 69_069_007)
+INVERSES = tuple(pow(base, -1, PRIME) for base in BASES)
 SPAN_CHARS = 12
 KEPT_HASHES = 64
 COMPARED = (StructType().add("fingerprint", StringType()).add("other_fingerprint", StringType())
@@ -32,6 +33,13 @@ def powers(base: int, n: int) -> np.ndarray:
     return known
 
 
+def reduced(x: np.ndarray) -> np.ndarray:
+    """``x % PRIME`` for ``x`` from 0 to below 2**62, by shifts, since the prime is 2**31 - 1."""
+    x = (x & PRIME) + (x >> 31)
+    x = (x & PRIME) + (x >> 31)
+    return np.where(x >= PRIME, x - PRIME, x)
+
+
 class PrefixHashes:
     """Hashes of all prefixes of ``text``, by two bases; positions are code points."""
 
@@ -40,13 +48,13 @@ class PrefixHashes:
         self.n = len(codes)
         self.prefixes = []
         for base in BASES:
-            terms = codes * powers(base, self.n)[:self.n] % PRIME
-            self.prefixes.append(np.concatenate([[0], np.cumsum(terms) % PRIME]))
+            terms = reduced(codes * powers(base, self.n)[:self.n])
+            self.prefixes.append(np.concatenate([[0], reduced(np.cumsum(terms))]))
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """62-bit hashes of the spans; equal for equal text, whatever its position."""
-        parts = [(prefix[ends] - prefix[starts]) % PRIME * powers(pow(base, -1, PRIME), self.n + 1)[starts] % PRIME
-                 for base, prefix in zip(BASES, self.prefixes)]
+        parts = [reduced((prefix[ends] - prefix[starts] + PRIME) * powers(inverse, self.n + 1)[starts])
+                 for inverse, prefix in zip(INVERSES, self.prefixes)]
         return parts[0] << 31 | parts[1]
 
     def span(self, start: int, end: int) -> int:
@@ -98,15 +106,20 @@ def compare(texts: pd.Series, others: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["fingerprint", "other_fingerprint", "common_prefix"])
 
 
-def likeness(a: Column, b: Column) -> Column:
+@F.pandas_udf(DoubleType())
+def likeness(ones: pd.Series, others: pd.Series) -> pd.Series:
     """Estimated share of the text that two fingerprints have in common, from 0 to 1.
 
     The smallest hashes of both texts together are a random sample of their spans. With ``j`` of
-    them in both, texts of equal length share ``2j / (1 + j)`` of their spans.
+    them in both, texts of equal length share ``2j / (1 + j)`` of their spans. Null if either is.
     """
-    def kept(fingerprint: Column) -> Column:
-        return F.regexp_extract_all(F.substr(fingerprint, F.lit(17)), F.lit("(.{8})"))
-
-    sample = F.slice(F.array_sort(F.array_union(kept(a), kept(b))), 1, KEPT_HASHES)
-    both = F.size(F.array_intersect(F.array_intersect(sample, kept(a)), kept(b))) / F.size(sample)
-    return F.when(a == b, 1.0).otherwise(2 * both / (1 + both))
+    found = []
+    for one, other in zip(ones, others):
+        if one is None or other is None or one == other:
+            found.append(None if one is None or other is None else 1.0)
+            continue
+        a, b = ({x[i:i + 8] for i in range(16, len(x), 8)} for x in (one, other))
+        sample = sorted(a | b)[:KEPT_HASHES]
+        both = len((a & b).intersection(sample)) / len(sample)
+        found.append(2 * both / (1 + both))
+    return pd.Series(found, dtype="float64")
