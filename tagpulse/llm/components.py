@@ -9,7 +9,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``): the smallest node reachable.
 
     Every round links each node to its smallest neighbour, and its other neighbours to that one,
-    until all links lead to their component's smallest node; paths shorten by half or more. No
+    until all links lead to their component's smallest node. No
     round gathers a node's neighbours in one place. Rounds are written to ``folder``, so that a
     lost executor costs one round at most.
     """

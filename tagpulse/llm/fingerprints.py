@@ -57,6 +57,16 @@ class PrefixHashes:
                  for inverse, prefix in zip(INVERSES, self.prefixes)]
         return parts[0] << 31 | parts[1]
 
+    def all_spans(self, size: int) -> np.ndarray:
+        """Hashes of all spans of ``size`` characters, and of those that reach over an end."""
+        over, parts = size - 1, []
+        for inverse, prefix in zip(INVERSES, self.prefixes):
+            ends = np.concatenate([prefix[1:], np.full(over, prefix[-1])])
+            ends[over:] -= prefix[:-1]
+            shift = powers(inverse, self.n)[:self.n]
+            parts.append(reduced((ends + PRIME) * np.concatenate([np.ones(over, np.int64), shift])))
+        return parts[0] << 31 | parts[1]
+
     def span(self, start: int, end: int) -> int:
         return int(self.spans(np.array([start]), np.array([end]))[0])
 
@@ -76,8 +86,7 @@ class PrefixHashes:
 
         Spans also reach over both ends of the text, so that short texts have some as well.
         """
-        firsts = np.arange(1 - SPAN_CHARS, max(self.n, 1))
-        spans = np.sort(self.spans(np.maximum(firsts, 0), np.minimum(firsts + SPAN_CHARS, self.n)))
+        spans = np.sort(self.all_spans(SPAN_CHARS))
         # a repeated span counts as often as it stands in the text: its copies are numbered
         place = np.arange(len(spans))
         new = np.concatenate([[True], spans[1:] != spans[:-1]])

@@ -28,9 +28,12 @@ UNKNOWN = "und"
 @lru_cache(maxsize=1)
 def letter_table() -> tuple[np.ndarray, np.ndarray]:
     """By code point: the lower-case letter or mark, else a blank; and whether it is a letter."""
-    kinds = [unicodedata.category(chr(c))[0] for c in range(0x110000)]
-    lowered = [ord(chr(c).lower()[0]) if k in "LM" else 32 for c, k in enumerate(kinds)]
-    return np.array(lowered, np.uint32), np.array([k == "L" for k in kinds])
+    lowered, is_letter = np.full(0x110000, 32, np.uint32), np.zeros(0x110000, bool)
+    for code in range(0x110000):
+        kind = unicodedata.category(chr(code))[0]
+        if kind in "LM":
+            lowered[code], is_letter[code] = ord(chr(code).lower()[0]), kind == "L"
+    return lowered, is_letter
 
 
 def gram_hashes(text: str) -> np.ndarray:

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_CHARS = 8_000_000
+CACHED_CHARS = 5_000_000
 _TAILED = re.compile(r"([^\W\d_]+)([^\w\s]+)")
 
 
@@ -33,17 +33,28 @@ def blank_separated_words(text: str) -> list[str] | None:
 class WordCache:
     """Packed ids of words, encoded once. It is emptied beyond ``CACHED_CHARS`` characters.
 
+    A worker process serves many tasks, so using one cache empties the one used before it.
+
     With ``tails``, punctuation after letters is encoded apart, so that fewer words are new.
     """
 
+    in_use: WordCache | None = None
+
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]], tails: bool):
         self.encode_words, self.tails = encode_words, tails
+        self.clear()
+
+    def clear(self) -> None:
         self.known: dict[str, bytes] = {"": b""}
         self.chars = 0
 
     def ids(self, words: list[str]) -> bytes:
+        if WordCache.in_use is not self:
+            if WordCache.in_use:
+                WordCache.in_use.clear()
+            WordCache.in_use = self
         if self.chars > CACHED_CHARS:
-            self.known, self.chars = {"": b""}, 0
+            self.clear()
         if missing := set(words).difference(self.known):
             self._learn(missing)
         return b"".join(map(self.known.__getitem__, words))
