@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_CHARS = 5_000_000
+CACHED_CHARS = 2_500_000
 _TAILED = re.compile(r"([^\W\d_]+)([^\w\s]+)")
 
 
