@@ -10,6 +10,7 @@ by a join on their number among the pieces of equal length.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ LONG_BONUS = 0.05  # of full sequences, those with long pieces go first: short o
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
-    """The ids of ``documents`` in pieces: ``doc_id, piece, start, length, ids``.
+    """The ids of ``documents`` in pieces: ``doc_id, piece, start, length, ids, ids_crc32``.
 
     ``end_id`` closes every document and a null text is empty. Only documents of more than
     ``capacity`` ids are cut; ``start`` counts the document's ids before the piece.
@@ -42,10 +43,11 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
                 rows += [(doc_id, at // capacity, at, ids[4 * at:4 * (at + capacity)])
                          for at in range(0, len(ids) // 4, capacity)]
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
-            yield out.assign(doc_id=out.doc_id.astype("Int64"), length=out.ids.map(len) // 4)
+            yield out.assign(doc_id=out.doc_id.astype("Int64"), length=out.ids.map(len) // 4,
+                             ids_crc32=out.ids.map(zlib.crc32).astype("int64"))
 
     return (documents.select("doc_id", "text")
-            .mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary"))
+            .mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"))
 
 
 def best_configuration(prices: np.ndarray) -> Counter:
