@@ -167,8 +167,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     """
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
-        encoder = load(tokenizer_file)[1]
-        return pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
+        return pd.Series(list(load(tokenizer_file)[1].encode(texts)), dtype=object)
 
     return encoded(text)
 

@@ -46,8 +46,8 @@ def write_id_files(documents: DataFrame, path: str, tokenizer_file: str, end_id:
                 "words": words.astype("<u8").tobytes(), "wide": wide.astype("<u8").tobytes()}])
 
         for batch in batches:
-            for doc_id, missing, text in zip(batch.doc_id, batch.doc_id.isna(), batch.text):
-                held.append((None if missing else int(doc_id), encoder.encode(text or "") + end))
+            for doc_id, missing, ids in zip(batch.doc_id, batch.doc_id.isna(), encoder.encode(batch.text)):
+                held.append((None if missing else int(doc_id), ids + end))
                 size += len(held[-1][1]) // 4
                 if size >= BLOCK_IDS:
                     yield block()

@@ -24,10 +24,25 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tagpulse.llm.words import library_encoder, pack
 
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PRICE_DECAY = 0.1
 LONG_BONUS = 0.05  # of full sequences, those with long pieces go first: short ones fit in later
 
 
+def cut_texts(batches: Iterator[pd.DataFrame], tokenizer_file: str, end_id: int, capacity: int) -> Iterator[pd.DataFrame]:
+    """The pieces of some documents, see :func:`token_pieces`."""
+    encoder, end = library_encoder(tokenizer_file), pack([end_id])
+    for batch in batches:
+        rows = []
+        for doc_id, ids in zip(batch.doc_id.astype("Int64"), encoder.encode(batch.text)):
+            ids += end
+            rows += [(doc_id, at // capacity, at, ids[4 * at:4 * (at + capacity)])
+                     for at in range(0, len(ids) // 4, capacity)]
+        out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
+        yield out.assign(doc_id=out.doc_id.astype("Int64"), length=out.ids.map(len).astype("int64") // 4,
+                         ids_crc32=out.ids.map(zlib.crc32).astype("int64"))
+
+
 def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """The ids of ``documents`` in pieces: ``doc_id, piece, start, length, ids, ids_crc32``.
 
@@ -35,19 +50,9 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
     ``capacity`` ids are cut; ``start`` counts the document's ids before the piece.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = library_encoder(tokenizer_file), pack([end_id])
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.doc_id.astype("Int64"), batch.text):
-                ids = encoder.encode(text or "") + end
-                rows += [(doc_id, at // capacity, at, ids[4 * at:4 * (at + capacity)])
-                         for at in range(0, len(ids) // 4, capacity)]
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"])
-            yield out.assign(doc_id=out.doc_id.astype("Int64"), length=out.ids.map(len) // 4,
-                             ids_crc32=out.ids.map(zlib.crc32).astype("int64"))
+        return cut_texts(batches, tokenizer_file, end_id, capacity)
 
-    return (documents.select("doc_id", "text")
-            .mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"))
+    return documents.select("doc_id", "text").mapInPandas(cut, f"{PIECE_SCHEMA}, ids binary")
 
 
 def best_configuration(prices: np.ndarray) -> Counter:
@@ -122,35 +127,57 @@ def places(configurations: list[tuple[int, Counter]]) -> pd.DataFrame:
     return table.sort_values(["length", "nth"], ignore_index=True)
 
 
-def number_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """``pieces`` with their task as ``shard`` and their number there among equal lengths."""
+def number_equals(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The number of each piece among those of its length; ``seen`` counts them and goes on."""
+    order = np.argsort(lengths, kind="stable")
+    _, first, sizes = np.unique(lengths[order], return_index=True, return_counts=True)
+    nth = np.empty(len(lengths), np.int64)
+    nth[order] = np.arange(len(lengths)) - np.repeat(first, sizes)
+    nth += seen[lengths]
+    seen += np.bincount(lengths, minlength=len(seen))
+    return nth
+
+
+def pack_texts(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int, folder: str) -> DataFrame:
+    """The pieces of :func:`token_pieces` without their ids, placed as by :func:`pack_pieces`.
+
+    Pieces are numbered where they are cut, so the ids never leave the task.
+    """
+    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for pieces in cut_texts(batches, tokenizer_file, end_id, capacity):
+            yield pieces.drop(columns="ids").assign(shard=shard, nth=number_equals(pieces.length.to_numpy(), seen))
+
+    pieces = documents.select("doc_id", "text").mapInPandas(numbered, f"{PIECE_SCHEMA}, shard long, nth long")
+    return place_pieces(pieces, capacity, folder)
+
+
+def pack_pieces(pieces: DataFrame, capacity: int, folder: str) -> DataFrame:
+    """``pieces`` with ``sequence_id`` and ``offset``, their place in a training sequence.
+
+    Needs a column ``length`` from 1 to ``capacity`` and none named ``shard``, ``nth``,
+    ``sequence_id`` or ``offset``.
+    """
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            order = np.argsort(lengths, kind="stable")
-            _, first, sizes = np.unique(lengths[order], return_index=True, return_counts=True)
-            nth = np.empty(len(lengths), np.int64)
-            nth[order] = np.arange(len(lengths)) - np.repeat(first, sizes)
-            nth += seen[lengths]
-            seen += np.bincount(lengths, minlength=capacity + 1)
+            nth = number_equals(batch.column("length").to_numpy(), seen)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(lengths), shard)), pa.array(nth)],
+                [*batch.columns, pa.array(np.full(len(nth), shard)), pa.array(nth)],
                 [*batch.schema.names, "shard", "nth"])
 
     schema = StructType([*pieces.schema, StructField("shard", LongType()), StructField("nth", LongType())])
-    return pieces.mapInArrow(numbered, schema)
+    return place_pieces(pieces.mapInArrow(numbered, schema), capacity, folder)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, folder: str) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``, their place in a training sequence.
+def place_pieces(pieces: DataFrame, capacity: int, folder: str) -> DataFrame:
+    """Places for pieces that have their task as ``shard`` and their number there among equal lengths.
 
-    Needs a column ``length`` from 1 to ``capacity`` and none named ``shard``, ``nth``,
-    ``sequence_id`` or ``offset``. The pieces are written to ``folder`` once, since their
-    numbers must not change between counting and placing.
+    The pieces are written to ``folder`` once, since their numbers must not change between
+    counting and placing.
     """
     spark = pieces.sparkSession
-    number_pieces(pieces, capacity).write.parquet(folder)
+    pieces.write.parquet(folder)
     numbered = spark.read.parquet(folder)
     shards = numbered.groupBy("length", "shard").agg(F.count("*").alias("own"))
     earlier = Window.partitionBy("length").orderBy("shard")
@@ -170,4 +197,4 @@ def pack_pieces(pieces: DataFrame, capacity: int, folder: str) -> DataFrame:
 
     placed = numbered.join(starts, ["length", "shard"]).withColumn(
         "place", place("length", F.col("nth") + F.col("before")))
-    return placed.select(*pieces.columns, "place.*")
+    return placed.select(*[c for c in pieces.columns if c not in ("shard", "nth")], "place.*")

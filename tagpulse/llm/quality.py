@@ -66,7 +66,7 @@ def measure_text(text: str, tokens: WordCache, is_byte: np.ndarray) -> tuple:
     lines = [line for line in raw.split(b"\n") if line.strip()]
     punctuation = len(raw) - len(raw.translate(None, PUNCTUATION))
     word_chars = len(text) - (len(raw) - len(raw.translate(None, WHITE)))
-    ids = np.frombuffer(tokens.ids([w.decode() for w in words]), "<u4")
+    ids = np.frombuffer(tokens.ids([w.decode() for w in words])[0], "<u4")
     distinct, counts = np.unique(ids, return_counts=True)
     shares = counts / max(len(ids), 1)
     entropy = -(shares * np.log2(shares)).sum() / np.log2(len(ids)) if len(ids) > 1 else 1.0

@@ -100,5 +100,4 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, folder: str) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer(WORD_BPE), end_id=0, capacity=SEQUENCE_IDS)
-    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_IDS, folder)
+    return packing.pack_texts(docs, tokenizer(WORD_BPE), end_id=0, capacity=SEQUENCE_IDS, folder=folder)

@@ -10,12 +10,13 @@ from __future__ import annotations
 import re
 import struct
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
 CACHED_CHARS = 5_000_000
+CHARS_AT_ONCE = 500_000  # of texts whose new words are encoded together
 _TAILED = re.compile(r"([^\W\d_]+)([^\w\s]+)")
 
 
@@ -48,19 +49,20 @@ class WordCache:
         self.known: dict[str, bytes] = {"": b""}
         self.chars = 0
 
-    def ids(self, words: list[str]) -> bytes:
+    def ids(self, *texts: list[str]) -> list[bytes]:
+        """The ids of each of some texts, given by their words."""
         if WordCache.in_use is not self:
             if WordCache.in_use:
                 WordCache.in_use.clear()
             WordCache.in_use = self
         if self.chars > CACHED_CHARS:
             self.clear()
-        if missing := set(words).difference(self.known):
+        if missing := set().union(*texts).difference(self.known):
             self._learn(missing)
-        return b"".join(map(self.known.__getitem__, words))
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
 
     def _learn(self, words: set[str]) -> None:
-        tailed = {w: m.groups() for w in words if (m := _TAILED.fullmatch(w))} if self.tails else {}
+        tailed = {w: m.groups() for w in words if not w.isalpha() and (m := _TAILED.fullmatch(w))} if self.tails else {}
         parts = {p for pair in tailed.values() for p in pair if p not in self.known}
         new = list(parts | (words - tailed.keys()))
         self.known.update(zip(new, self.encode_words(new)))
@@ -79,9 +81,22 @@ class CachedEncoder:
                  encode_text: Callable[[str], bytes]):
         self.cache, self.encode_text = WordCache(encode_words, tails=True), encode_text
 
-    def encode(self, text: str) -> bytes:
-        words = blank_separated_words(text)
-        return self.encode_text(text) if words is None else self.cache.ids(words)
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text in turn; a null text is empty."""
+        held, chars = [], 0
+        for text in texts:
+            held.append(text or "")
+            chars += len(held[-1])
+            if chars > CHARS_AT_ONCE:
+                yield from self._encode_together(held)
+                held, chars = [], 0
+        yield from self._encode_together(held)
+
+    def _encode_together(self, texts: list[str]) -> Iterator[bytes]:
+        words = [blank_separated_words(text) for text in texts]
+        cached = iter(self.cache.ids(*[w for w in words if w is not None]))
+        for text, known in zip(texts, words):
+            yield self.encode_text(text) if known is None else next(cached)
 
 
 def pack(ids: list[int]) -> bytes:
