@@ -22,7 +22,7 @@ from tagpulse.plans.posts import counted_posts
 from tagpulse.plans.reports import stream_summaries
 from tagpulse.schemas import SUMMARY_SCHEMA
 from tagpulse.session import checkpoint_root, run_folder
-from tagpulse.sources.store import (clear_day_partitions, read_day_partitioned,
+from tagpulse.sources.store import (clear_day_partitions, read_day_partitioned, read_partitions,
                                     replace_table, write_day_partitions)
 
 WINDOW_COUNTS_BY_DAY = T.StructType([
@@ -57,16 +57,30 @@ def refresh_window_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_counts(spark: SparkSession, totals_table: str, recomputed: DataFrame) -> DataFrame:
-    """Upsert recomputed (window, tag) counts into the totals table; only count changes."""
-    schema = T.StructType(WINDOW_COUNTS_BY_DAY.fields[:4])
-    stored = spark.read.schema(schema).parquet(totals_table)
-    replace_table(spark, M.merge_count_totals(stored, recomputed), totals_table)
-    return spark.read.schema(schema).parquet(totals_table)
+    """Upsert recomputed (window, tag) counts into the totals table; only count changes.
+
+    The table is partitioned by UTC day of window_start, and only the days with recomputed
+    windows are read and rewritten. Their new content is checkpointed before the write.
+    """
+    checkpoint_root(spark)
+    recomputed = recomputed.checkpoint()
+    days = [r.day for r in recomputed.select(utc_day(F.col("window_start")).alias("day")).distinct().collect()]
+    stored = read_partitions(spark, totals_table, "day", days, WINDOW_COUNTS_BY_DAY)
+    merged = M.merge_count_totals(stored, recomputed).withColumn("day", utc_day(F.col("window_start")))
+    write_day_partitions(merged.checkpoint(), totals_table)
+    return read_day_partitioned(spark, totals_table, WINDOW_COUNTS_BY_DAY).select(*COUNT_COLUMNS)
+
+
+def stored_totals_by_day(spark: SparkSession, folder: str, job: str) -> str:
+    """A fresh totals table for ``job``, by UTC day, filled from the stored count table."""
+    table = f"{run_folder(spark, job)}/count_totals"
+    totals = C.count_log_window_totals(stored_counts(spark, folder)).select(*COUNT_COLUMNS)
+    write_day_partitions(totals.withColumn("day", utc_day(F.col("window_start"))), table)
+    return table
 
 
 def merge_count_totals(spark: SparkSession, folder: str) -> DataFrame:
-    table = f"{run_folder(spark, 'merge_count_totals')}/count_totals"
-    C.count_log_window_totals(stored_counts(spark, folder)).select(*COUNT_COLUMNS).write.parquet(table)
+    table = stored_totals_by_day(spark, folder, "merge_count_totals")
     return merge_counts(spark, table, W.hashtag_window_counts(counted_posts(spark, folder)))
 
 
@@ -91,9 +105,7 @@ def backfill_counts(spark: SparkSession, totals_table: str, posts: DataFrame,
 
 
 def backfill_window_counts(spark: SparkSession, folder: str) -> DataFrame:
-    table = f"{run_folder(spark, 'backfill_window_counts')}/count_totals"
-    totals = C.count_log_window_totals(stored_counts(spark, folder)).select(*COUNT_COLUMNS)
-    write_day_partitions(totals.withColumn("day", utc_day(F.col("window_start"))), table)
+    table = stored_totals_by_day(spark, folder, "backfill_window_counts")
     return backfill_counts(spark, table, counted_posts(spark, folder), BACKFILL_START, BACKFILL_END)
 
 
@@ -106,8 +118,3 @@ def export_counts_by_day(spark: SparkSession, counts: DataFrame, path: str) -> D
 def export_window_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'export_window_counts_by_day')}/window_counts"
     return export_counts_by_day(spark, W.hashtag_window_counts(counted_posts(spark, folder)), path)
-
-
-__all__ = ["refresh_summaries", "refresh_window_summaries", "merge_counts", "merge_count_totals",
-           "backfill_counts", "backfill_window_counts", "export_counts_by_day",
-           "export_window_counts_by_day"]

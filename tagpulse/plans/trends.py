@@ -8,7 +8,6 @@ from tagpulse.operators import lateness as L
 from tagpulse.operators import posts as P
 from tagpulse.operators import trends as T
 from tagpulse.plans.posts import counted_posts, hashtag_window_counts, topic_records
-from tagpulse.session import checkpoint_root
 
 
 def tag_momentum(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,15 +36,9 @@ def tag_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrival_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct timed posts with their arrival time, checkpointed.
-
-    The lateness audit reads these four slim columns three times; writing
-    them once to the shared checkpoint folder replaces two more scans and
-    JSON parses of the raw payloads, and cuts the lineage.
-    """
-    checkpoint_root(spark)
+    """Timed posts with their arrival time; redelivered copies are still in."""
     return P.timed_posts(topic_records(spark, folder), fields=(),
-                         keep=("msg_partition", "msg_offset", "broker_ts")).checkpoint()
+                         keep=("msg_partition", "msg_offset", "broker_ts"), dedupe=False)
 
 
 def late_post_audit(spark: SparkSession, folder: str) -> DataFrame:

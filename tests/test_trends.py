@@ -1,9 +1,12 @@
 import collections
+import datetime as dt
+import random
 import unicodedata
 
 import pytest
 
 from tagpulse.operators import trends_sql as S
+from tagpulse.operators.lateness import late_post_audit
 from tagpulse.operators.trends import tag_pair_counts, tag_spelling_variants
 from tagpulse.plans import trends as jobs
 from tests.oracle import assert_same_rows
@@ -61,3 +64,22 @@ def test_spelling_variants_brute_force(spark):
     got = {r.normalized_tag: (list(r.spellings), r.mentions)
            for r in tag_spelling_variants(df).collect()}
     assert got == want
+
+
+def test_lateness_brute_force(spark):
+    """Many posts a second, some far behind, and redelivered copies."""
+    start, rng = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc), random.Random(5)
+    posts = []
+    for i in range(3000):
+        arrived = start + dt.timedelta(milliseconds=rng.randrange(100) + 100 * (i // 8) + 60_000 * (i // 300))
+        event = start + dt.timedelta(minutes=7 * (i // 100) - rng.choice([0, 0, 1, 9, 40]), seconds=rng.randrange(60))
+        posts.append((i % 3, i, arrived, event))
+    table = spark.createDataFrame(posts + posts[::50], "msg_partition int, msg_offset long, broker_ts timestamp, event_time timestamp")
+    want, newest = set(), None
+    for partition, offset, arrived, event in sorted(posts, key=lambda p: (p[2], p[0], p[1])):
+        end = event - (event - start) % dt.timedelta(minutes=15) + dt.timedelta(minutes=15)
+        if newest and end <= newest - dt.timedelta(minutes=10):
+            want.add((partition, offset, int((newest - dt.timedelta(minutes=10) - end).total_seconds())))
+        newest = max(newest or event, event)
+    found = [(r.msg_partition, r.msg_offset, r.lateness_seconds) for r in late_post_audit(table).collect()]
+    assert want and sorted(found) == sorted(want)
