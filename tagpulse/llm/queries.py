@@ -8,11 +8,8 @@ whole texts and id lists, the results hold digests of them, small enough to comp
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType
 
 from tagpulse.llm import bpe, idfiles, language, lines, lm, neardup, packing, quality
 from tagpulse.session import apply_required_conf, run_folder
@@ -39,11 +36,6 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-@F.pandas_udf(LongType())
-def checksum(ids: pd.Series) -> pd.Series:
-    return ids.map(zlib.crc32).astype("int64")
-
-
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the three quarters that are not held out."""
     docs = documents(spark, folder).withColumn("held_out", in_fold(F.col("doc_id"), 4, 2))
@@ -79,7 +71,7 @@ def document_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'document_id_files')}/ids"
     idfiles.write_id_files(documents(spark, folder), path, tokenizer(WORD_BPE), end_id=2)
     read = idfiles.read_id_files(spark, path)
-    return read.select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,20 +21,21 @@ def encode(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     one, so that what lies between two ends can be decoded alone.
     """
     ids, n = ids.astype(np.uint64), len(ids)
-    here = np.arange(n)
-    room = np.repeat(ends, np.diff(ends, prepend=0)) - here
-    chosen = np.full(n, ESCAPE, np.int64)
+    room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)
+    chosen = np.full(n, ESCAPE, np.int8)
+    too_wide = np.zeros(n + 1, np.int32)  # ids before each position that a selector has no bits for
     for selector in range(ESCAPE - 1, -1, -1):
         count = int(COUNTS[selector])
-        too_wide = np.where(ids >> np.uint64(60 // count) != 0, here, n)
-        fitting = np.minimum.accumulate(too_wide[::-1])[::-1] - here
-        chosen[np.minimum(fitting, room) >= count] = selector
+        if count <= n:
+            np.cumsum(ids >= np.uint64(1 << 60 // count), out=too_wide[1:])
+            fits = (too_wide[count:] == too_wide[:-count]) & (room[:n - count + 1] >= count)
+            chosen[:n - count + 1][fits] = selector
     steps, starts, at = COUNTS[chosen].tolist(), [], 0
     while at < n:
         starts.append(at)
         at += steps[at]
     first = np.array(starts, np.int64)
-    selectors = chosen[first]
+    selectors = chosen[first].astype(np.int64)
     words = selectors.astype(np.uint64) << np.uint64(60)
     for selector in range(ESCAPE):
         own = np.flatnonzero(selectors == selector)
