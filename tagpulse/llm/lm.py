@@ -1,9 +1,13 @@
 """Scores of texts by a class-based bigram model with smoothed probabilities.
 
-Frequent words are put into classes by exchange: each word moves to the class where it raises the
-likelihood of the corpus most, until none moves. A word's probability is that of its class after
-the previous word's class, times that of the word within its class. All other words share one more
-class, within which every word has its own count in the corpus.
+All words but the rarest are put into classes by exchange: each word moves to the class where it
+raises the likelihood of the corpus most. A word's probability is that of its class after the
+previous word's class, times that of the word within its class. Words too rare to show where they
+belong share one more class, within which every word has its own count in the corpus.
+
+The most frequent words are exchanged first, one by one in one place, which gives the classes their
+shape. Then all classed words move in rounds, each by the classes that stand before and after it
+throughout the corpus; only the small table of class transitions is the same for all tasks.
 
 The vocabulary grows with the corpus, so no task holds it. Texts are cut into chunks with a small
 vocabulary each, the counts of all chunks are added up by word, and every chunk gets back the
@@ -16,14 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 CHUNK_CHARS = 8_000_000
-CLASSED_WORDS = 1000
+MIN_COUNT = 5  # a word that occurs less often in training texts gets no class of its own choice
+FIRST_WORDS = 1000
 CLASSES = 40
+ROUNDS = 2
 SWEEPS = 8
+SIDES = 128  # room for the classes after a word and those before it
 END = b""  # closes every text; no word is empty
 CHUNK_SCHEMA = """chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<long>,
     tokens binary, words array<long>, counts array<long>"""
@@ -128,6 +136,75 @@ def count_bigrams(chunks: DataFrame, words: np.ndarray) -> np.ndarray:
     return bigrams.reshape(size, size)
 
 
+def count_neighbours(texts: DataFrame, classed: DataFrame, each_word: bool) -> DataFrame:
+    """``word, seen``: how often classes stand after and before words in the training texts of a chunk.
+
+    ``texts`` are chunks, and ``classed`` has ``of_chunk, slot, class`` of their classed words. An
+    entry of ``seen`` is ``count * SIDES + class``, with ``SIDES // 2`` added for a class before the
+    word. A row without ``word`` holds the chunk's class transitions; without ``each_word``, there
+    are no others.
+    """
+    def count(chunk: pa.Table, classed: pa.Table) -> pa.Table:
+        c = {name: chunk.column(name)[0].as_py() for name in ("held_out", "lengths", "tokens")}
+        words = chunk.column("words").combine_chunks().flatten().to_numpy()
+        classes, chosen = np.full(len(words), CLASSES), np.zeros(len(words), bool)
+        slots = classed.column("slot").to_numpy()
+        classes[slots], chosen[slots] = classed.column("class").to_numpy(), True
+        tokens = np.frombuffer(c["tokens"], np.int32).astype(np.int64)
+        trained = np.repeat(~np.array(c["held_out"]), c["lengths"])
+        before, tokens = np.roll(tokens, 1)[trained], tokens[trained]
+        transitions = np.bincount(classes[before] * (CLASSES + 1) + classes[tokens], minlength=(CLASSES + 1) ** 2)
+        names, values, sizes = [None], [transitions], [len(transitions)]
+        if each_word:
+            sides = np.concatenate([(before * SIDES + classes[tokens])[chosen[before]],
+                                    (tokens * SIDES + SIDES // 2 + classes[before])[chosen[tokens]]])
+            found, n = np.unique(sides, return_counts=True)
+            slots, entries = np.unique(found // SIDES, return_counts=True)
+            names, values, sizes = pa.array([*names, *words[slots].tolist()], pa.int64()), [*values, n * SIDES + found % SIDES], [*sizes, *entries]
+        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        seen = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values), pa.int64()))
+        return pa.table({"word": pa.array(names, pa.int64()), "seen": seen})
+
+    return texts.groupBy("chunk").cogroup(classed.groupBy("of_chunk")).applyInArrow(count, "word long, seen array<long>")
+
+
+def class_transitions(neighbours: DataFrame) -> np.ndarray:
+    """How often each class follows each other one, from the rows of :func:`count_neighbours` without a word."""
+    found = (neighbours.where("word is null").select(F.posexplode("seen").alias("pair", "n"))
+             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
+    transitions = np.zeros((CLASSES + 1) ** 2)
+    transitions[found.pair] = found.n
+    return transitions.reshape(CLASSES + 1, CLASSES + 1)
+
+
+def exchange_round(neighbours: DataFrame, model: ClassModel) -> DataFrame:
+    """``word, class``: every word in the class where ``model`` finds its neighbours most likely."""
+    def best(words: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"word": words, "class": model.best_classes(seen).astype(np.int32)})
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, carried = np.empty(0, np.int64), np.empty((0, SIDES))  # a word may go on in the next batch
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            seen = batch.column("seen")
+            entries, lengths = seen.flatten().to_numpy(), seen.value_lengths().to_numpy()
+            words, group = np.unique(batch.column("word").to_numpy(), return_inverse=True)
+            total = np.bincount(np.repeat(group, lengths) * SIDES + entries % SIDES, entries // SIDES,
+                                minlength=len(words) * SIDES).reshape(-1, SIDES)
+            if len(last) and last[0] == words[0]:
+                total[0] += carried[0]
+            elif len(last):
+                yield best(last, carried)
+            yield best(words[:-1], total[:-1])
+            last, carried = words[-1:], total[-1:]
+        if len(last):
+            yield best(last, carried)
+
+    return (neighbours.where("word is not null").repartition("word").sortWithinPartitions("word")
+            .mapInArrow(move, "word long, class int"))
+
+
 def score_texts(documents: DataFrame, folder: str) -> DataFrame:
     """Log10 probabilities of every text of ``documents``, learned from those not ``held_out``.
 
@@ -147,10 +224,22 @@ def score_texts(documents: DataFrame, folder: str) -> DataFrame:
     counts = spark.read.parquet(f"{folder}/counts")
     tokens, vocabulary = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
 
-    top = counts.orderBy(F.desc("n"), "word").limit(CLASSED_WORDS).toPandas().sort_values("word", ignore_index=True)
+    top = counts.orderBy(F.desc("n"), "word").limit(FIRST_WORDS).toPandas().sort_values("word", ignore_index=True)
     model = ClassModel(top, chunks, tokens, vocabulary)
-    classed = spark.createDataFrame([(int(w), int(c)) for w, c in zip(top.word, model.classes)], "word long, class int")
-    known = counts.join(F.broadcast(classed), "word", "left")  # at most CLASSED_WORDS rows
+    first = spark.createDataFrame([(int(w), int(c)) for w, c in zip(top.word, model.classes)], "word long, class int")
+    frequent = counts.where(F.col("n") >= MIN_COUNT).select("word")
+    classed = frequent.join(F.broadcast(first), "word", "left").fillna(CLASSES, "class")  # at most FIRST_WORDS rows
+    n_classed = frequent.count()
+    texts = chunks.select("chunk", "held_out", "lengths", "tokens", "words")
+    for number in range(ROUNDS + 1):
+        placed = in_chunks.where("n > 0").join(classed, "word").select(F.col("chunk").alias("of_chunk"), "slot", "class")
+        count_neighbours(texts, placed, number < ROUNDS).write.parquet(f"{folder}/neighbours-{number}")
+        neighbours = spark.read.parquet(f"{folder}/neighbours-{number}")
+        model.learn(class_transitions(neighbours), n_classed if number else min(n_classed, len(top)))
+        if number < ROUNDS:
+            exchange_round(neighbours, model).write.parquet(f"{folder}/classes-{number}")
+            classed = spark.read.parquet(f"{folder}/classes-{number}")
+    known = counts.join(classed, "word", "left")
     totals = in_chunks.select("chunk", "slot", "word").join(known, "word").select(F.col("chunk").alias("of_chunk"), "slot", "n", "class")
 
     def score(texts: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
@@ -173,8 +262,12 @@ class ClassModel:
             self.classes = exchange_classes(bigrams[:-1, :-1], CLASSES)
             member = np.eye(CLASSES + 1)[np.append(self.classes, self.rest)]
             classes = member.T @ bigrams @ member
+        self.learn(classes, len(top))
+
+    def learn(self, classes: np.ndarray, classed: int) -> None:
+        """Take over how often classes follow each other, when ``classed`` words are not in the last one."""
         # one unseen word is thought of beside the known ones, so the last class is never empty
-        self.rest_words = vocabulary - len(top) + 1
+        self.rest_words = self.vocabulary - classed + 1
         self.sizes = classes.sum(0)
         self.sizes[self.rest] += self.rest_words
         alone = self.sizes / self.sizes.sum()
@@ -182,6 +275,13 @@ class ClassModel:
         followers = (classes > 0).sum(1, keepdims=True) + 1
         self.transitions = np.log10((classes + followers * alone) / (classes.sum(1, keepdims=True) + followers) + 1e-300)
 
+    def best_classes(self, seen: np.ndarray) -> np.ndarray:
+        """The likeliest class of each word, given how often each class stands after and before it."""
+        after, before = seen[:, :CLASSES + 1], seen[:, SIDES // 2:SIDES // 2 + CLASSES + 1]
+        likelihood = after @ self.transitions.T + before @ self.transitions
+        likelihood -= before.sum(1, keepdims=True) * np.log10(np.maximum(self.sizes, 1))
+        return likelihood[:, :self.rest].argmax(1)
+
     def score_chunk(self, texts: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
         chunk = texts.iloc[0]
         counts, classes = np.zeros(chunk["size"], np.int64), np.full(chunk["size"], self.rest)

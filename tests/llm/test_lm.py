@@ -30,6 +30,16 @@ def test_base_scores_equal_plain_counts_and_classes_do_better(spark, tmp_path, m
     assert lm.score_texts(docs.limit(0), f"{tmp_path}/none").count() == 0
 
 
+def test_every_word_but_the_rarest_gets_a_class(spark, tmp_path):
+    rng = random.Random(12)
+    # made-up sentences of 1800 words: articles, nouns and verbs take turns
+    kinds = [[f"{k}{i}" for i in range(600)] for k in ("the", "noun", "verb")]
+    rows = [(i, i % 5 == 0, " ".join(rng.choice(kinds[j % 3]) for j in range(60))) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, held_out boolean, text string").repartition(3)
+    held = lm.score_texts(docs, f"{tmp_path}/lm").where("held_out").collect()
+    assert sum(r.score for r in held) > 0.88 * sum(r.base_score for r in held)
+
+
 def test_exchange_finds_the_classes():
     bigrams = np.zeros((12, 12))
     for a in range(12):
