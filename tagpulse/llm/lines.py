@@ -24,18 +24,20 @@ _DIGIT = re.compile(r"\d")
 
 
 def templates(line: str) -> list[str]:
-    """The templates that ``line`` follows; none if it has fewer than ``MIN_TOKENS`` tokens.
+    """The templates that ``line`` follows; none if it is blank.
 
     The first keeps all tokens without digits. Each of the others also leaves out one of
-    ``STRETCHES`` equal parts after the leading tokens. A line of fields alone has none.
+    ``STRETCHES`` equal parts after the leading tokens. A line of fewer than ``MIN_TOKENS`` tokens,
+    or mostly of fields, says too little without them: its only template is its own text.
     """
     tokens = line.split()
     if len(tokens) < MIN_TOKENS:
-        return []
+        return [" ".join(tokens)] if tokens else []
     if _DIGIT.search(line):
-        tokens = [FIELD if _DIGIT.search(t) else t for t in tokens]
-        if 2 * tokens.count(FIELD) > len(tokens):
-            return []
+        fields = [FIELD if _DIGIT.search(t) else t for t in tokens]
+        if 2 * fields.count(FIELD) > len(tokens):
+            return [" ".join(tokens)]
+        tokens = fields
     found, rest = [" ".join(tokens)], len(tokens) - LEADING
     if rest >= 2 * STRETCHES:
         for k in range(STRETCHES):

@@ -13,6 +13,14 @@ def test_recurring_templates_stay_in_one_document(spark, tmp_path):
     text = {(r.doc_id, r.line): r.text for r in got}
     assert text[0, "x"] == rows[0][1]
     for i in range(1, 8):
-        assert text[i, "x"] == "\n".join(rows[i][1].split("\n")[k] for k in (0, 2))
+        assert text[i, "x"] == rows[i][1].split("\n")[0]
     assert text[24, "y"] == "" and all(text[d, x] == t for d, t, x in rows[8:-1])
     assert lines.drop_recurring_lines(docs.limit(0), f"{tmp_path}/none").count() == 0
+
+
+def test_short_lines_and_lines_of_numbers_recur_by_their_text(spark, tmp_path):
+    # made-up phone numbers
+    rows = [(i, f"own{'abcd'[i]}\nRead more\n555 0100 22\n555 0199 {i}\n\n ") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    text = {r.doc_id: r.text for r in lines.drop_recurring_lines(docs, f"{tmp_path}/l").collect()}
+    assert text == {0: rows[0][1]} | {i: f"own{'abcd'[i]}\n555 0199 {i}\n\n " for i in range(1, 4)}
