@@ -3,7 +3,7 @@ from tagpulse.llm import lines
 
 def test_recurring_templates_stay_in_one_document(spark, tmp_path):
     # made-up boilerplate with changing fields
-    rows = [(i, f"own text number{'abcdefgh'[i]} of this document\nPage {i} of 20\nok\n"
+    rows = [(i, f"{' '.join('abcdefgh'[i] * k for k in range(1, 7))}\nPage {i} of 20\nok\n"
                 f"posted on our website by {'ann bob cat dan eve fay gus hal'.split()[i]} smith , all rights reserved worldwide forever", "x")
             for i in range(8)]
     rows += [(20, None, "x"), (21, "", "x"), (None, "Page 7 of 20", "x"), (22, "1 2 3 4\nbut only two documents say this", "x"),
@@ -24,3 +24,15 @@ def test_short_lines_and_lines_of_numbers_recur_by_their_text(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     text = {r.doc_id: r.text for r in lines.drop_recurring_lines(docs, f"{tmp_path}/l").collect()}
     assert text == {0: rows[0][1]} | {i: f"own{'abcd'[i]}\n555 0199 {i}\n\n " for i in range(1, 4)}
+
+
+def test_changing_words_are_found_wherever_they_stand(spark, tmp_path):
+    names, places = "Ann Bob Cat Dan Eve".split(), "Rome Oslo Bonn Bern Kiev".split()
+    # made-up boilerplate: one changing word, two in a short line, and two far apart in a long one
+    rows = [(i, f"own{n}\nPosted by {n} in Sports\nSent from {n} to {p} by mail\n"
+                f"This story of {n} was first told in our paper by people who live near {p} today")
+            for i, (n, p) in enumerate(zip(names, places))]
+    rows += [(10, "Posted by hand on every door"), (11, "Sent from here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    text = {r.doc_id: r.text for r in lines.drop_recurring_lines(docs, f"{tmp_path}/l").collect()}
+    assert text == dict(rows) | {i: f"own{names[i]}" for i in range(1, 5)}
