@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tagpulse.llm import bpe, idfiles, language, lines, lm, neardup, packing, quality
+from tagpulse.llm import bpe, idfiles, language, lines, lm, neardup, packing, quality, simhash, whitening
 from tagpulse.session import apply_required_conf, run_folder
 from tagpulse.sources.tables import table_path
 
@@ -57,6 +57,17 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return neardup.near_duplicates(documents(spark, folder), run_folder(spark, "near_duplicate_documents"), words=3, percent=85)
 
 
+def documents_with_close_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the smallest id among those it is linked with."""
+    return simhash.near_duplicates(documents(spark, folder), run_folder(spark, "documents_with_close_fingerprints"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components, scaled to unit variance."""
+    apply_required_conf(spark)
+    return whitening.whiten(spark.read.parquet(table_path(folder, "embeddings")), run_folder(spark, "whitened_embeddings"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     table = f"{run_folder(spark, 'document_quality')}/measures"
