@@ -20,15 +20,21 @@ def _normal_form(tag: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def _normal_form_udf(tags: pd.Series) -> pd.Series:
-    return tags.map(_normal_form)
+    return tags.map({tag: _normal_form(tag) for tag in tags.dropna().unique()})
+
+
+# What Python's strip() removes from ASCII text.
+_ASCII_SPACE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f"
 
 
 def normalized_tag(tag: Column) -> Column:
     """Trim white space, drop leading '#', Unicode NFC, then full lower case.
 
-    Spark has no built-in Unicode normalisation, so this runs as an
-    Arrow-batched pandas UDF. Callers apply it to distinct spellings (after
-    a group-by), never to every mention; it is declared nondeterministic so
-    that the optimizer moves no filter on its result below that group-by.
+    Spark has no built-in Unicode normalisation, so tags with other than ASCII characters run
+    through an Arrow-batched pandas UDF; the others stay in the JVM. It is declared
+    nondeterministic so that the optimizer moves no filter on its result below a group-by.
     """
-    return _normal_form_udf.asNondeterministic()(tag)
+    is_ascii = F.octet_length(tag) == F.char_length(tag)
+    plain = F.lower(F.ltrim(F.btrim(tag, F.lit(_ASCII_SPACE)), F.lit("#")))
+    other = _normal_form_udf.asNondeterministic()(F.when(~is_ascii, tag))
+    return F.when(is_ascii, plain).otherwise(other)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tagpulse.functions.codec import parse_event_time, parse_payload, payload_text, post_field
+from tagpulse.functions.codec import parse_event_time, parse_payload, parsed_post, payload_text, post_field
 from tagpulse.functions.windows import utc_day
 from tagpulse.schemas import POST_FIELDS
 
@@ -42,16 +42,18 @@ def distinct_records(df: DataFrame) -> DataFrame:
 def _decoded(records: DataFrame, fields, keep) -> DataFrame:
     """``keep``, the post ``fields`` and ``timestamp``, and ``is_object`` of each record.
 
+    A ``timestamp`` that is not among ``fields`` is only good for reading the time: it is not
+    checked for being a JSON string, since no other value has the form of a time.
+
     The parse is the generator of an ``inline`` over a one-element array.
     Filters on the decoded columns then stop right above it instead of being
     pushed into the scan as extra copies of the parse.
     """
-    fields = tuple(dict.fromkeys((*fields, "timestamp")))
     text = payload_text(F.col("msg_value"))
-    parsed = records.select(*keep, text.alias("_text"), F.inline(F.array(parse_payload(text, fields))))
-    post = F.when(F.col("complete") == 1, F.col("post"))
-    return parsed.select(*keep, *[post_field(post, f, F.col("_text")).alias(f) for f in fields],
-                         post.isNotNull().alias("is_object"))
+    parsed = records.select(*keep, text.alias("_text"), F.inline(F.array(parse_payload(text, {*fields, "timestamp"}))))
+    post = parsed_post(F.col("parsed"), F.col("mark"))
+    found = {"timestamp": post["timestamp"]} | {f: post_field(post, f, F.col("_text")) for f in fields}
+    return parsed.select(*keep, *[found[f].alias(f) for f in found], post.isNotNull().alias("is_object"))
 
 
 def decode_posts(records: DataFrame, fields=POST_FIELDS,

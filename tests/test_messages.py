@@ -3,7 +3,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tagpulse.functions.codec import parse_payload
+from tagpulse.functions.codec import parse_payload, parsed_post
 from tagpulse.operators.posts import decode_post_messages
 from tagpulse.operators.synthetic import PLACES, TAGS, synthetic_posts
 from tagpulse.plans import messages as jobs
@@ -21,7 +21,7 @@ def test_post_messages_round_trip(spark, sf001):
         "msg_partition", "msg_offset", "user_id", "timestamp", "content", "hashtags",
         "location", "likes", "retweets")
     again = msgs.select("msg_partition", "msg_offset", "key",
-                        parse_payload(F.col("value"))["post"].alias("p")).select(
+                        parsed_post(parse_payload(F.col("value"))["parsed"], F.xxhash64("value")).alias("p")).select(
         "msg_partition", "msg_offset", "key", "p.*")
     joined = again.join(decoded, ["msg_partition", "msg_offset"])
     assert joined.count() == objects

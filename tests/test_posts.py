@@ -35,7 +35,8 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
 
 # Made-up payloads: each is decoded as a post or rejected as a whole.
 GOOD = '{"user_id":"u","timestamp":"2024-01-01 10:00:00","likes":3}'
-REJECTED = [GOOD + " x", GOOD + GOOD, GOOD + "}", GOOD + "]", GOOD + "," + GOOD, "{'user_id':'u'}", " ", GOOD[:-1], "[1]", "5", "null"]
+REJECTED = [GOOD + " x", GOOD + GOOD, GOOD + "}", GOOD + "]", GOOD + "," + GOOD, "{'user_id':'u'}", " ", GOOD[:-1], "[1]", "5", "null",
+            GOOD + ',"x":1', "NaN", '{"user_id":NaN}', GOOD[:-1] + ",}"]
 
 
 def test_only_one_complete_object_is_a_post(spark):
