@@ -6,10 +6,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tagpulse.functions.tags import normalized_tag
-from tagpulse.functions.windows import WINDOW
+from tagpulse.functions.windows import WINDOW, utc_day, window_start
 from tagpulse.operators.windows import ranked_head
 
 
@@ -106,3 +106,105 @@ def tag_spelling_variants(mentions: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("hashtag")).alias("spellings"),
                  F.sum("mentions").cast("bigint").alias("mentions"))
             .where(F.size("spellings") >= 2))
+
+
+BASELINE_WINDOWS = 96  # a day of 15-minute windows
+BOARD_SIZE = 10
+
+
+def tag_accounts(posts: DataFrame, *place: Column) -> DataFrame:
+    """Distinct accounts that used each tag, in its normal form, at each ``place``.
+
+    Accounts are first made distinct with the account in the key, so that no task gathers all
+    accounts of a popular tag; then one small count per task is added up.
+    """
+    names = [f"_place{i}" for i in range(len(place))]
+    uses = (posts.where(F.col("user_id").isNotNull())
+            .select(*[c.alias(n) for c, n in zip(place, names)], "user_id", F.explode("hashtags").alias("hashtag"))
+            .where(F.col("hashtag").isNotNull())
+            .select(*names, "user_id", normalized_tag(F.col("hashtag")).alias("normalized_tag"))
+            .where(F.col("normalized_tag") != ""))
+    return uses.distinct().groupBy(*names, "normalized_tag").agg(F.count(F.lit(1)).alias("accounts"))
+
+
+def trend_scores(posts: DataFrame) -> DataFrame:
+    """Accounts of each tag and window, and ``score``: 96 times the rise above the last 96 windows.
+
+    A window without the tag counts as 0 in the baseline. The sum runs over a range of window
+    numbers, so absent windows need no rows. Whole numbers keep the comparison of rises exact.
+    """
+    counted = tag_accounts(posts, window_start(F.col("event_time"))).withColumnRenamed("_place0", "window_start")
+    number = F.floor(F.unix_seconds("window_start") / 900)
+    before = Window.partitionBy("normalized_tag").orderBy(number).rangeBetween(-BASELINE_WINDOWS, -1)
+    earlier = F.coalesce(F.sum("accounts").over(before), F.lit(0))
+    return (counted.withColumn("earlier", earlier)
+            .withColumn("score", BASELINE_WINDOWS * F.col("accounts") - F.col("earlier")))
+
+
+def leading_rises(scores: DataFrame, board: list[str], k: int = BOARD_SIZE) -> DataFrame:
+    """The ``k`` tags with the highest positive ``score`` of each ``board``, with their ``rank``."""
+    order = Window.partitionBy(*board).orderBy(F.desc("score"), F.asc("normalized_tag"))
+    return (scores.where(F.col("score") > 0)
+            .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k))
+
+
+def trending_tags(posts: DataFrame) -> DataFrame:
+    """Per window, the ten tags whose number of accounts rose most above their last 24 hours.
+
+    ``posts`` have event_time, user_id and hashtags. Accounts count once per window, so a busy one
+    makes no trend.
+    """
+    return leading_rises(trend_scores(posts), ["window_start"]).select(
+        "window_start", "rank", "normalized_tag", "accounts",
+        (F.col("earlier") / BASELINE_WINDOWS).alias("baseline"), (F.col("score") / BASELINE_WINDOWS).alias("rise"))
+
+
+def local_trends(posts: DataFrame) -> DataFrame:
+    """Per day and place, the ten tags used by more accounts than their use everywhere suggests.
+
+    ``posts`` have event_time, user_id, location and hashtags. Of the accounts that post in a place,
+    as many are expected to use a tag as of all accounts of the day; an account counts once per place.
+    """
+    here = posts.where(F.col("user_id").isNotNull() & F.col("location").isNotNull())
+    day = utc_day(F.col("event_time"))
+    used = tag_accounts(here, day, F.col("location")).withColumnsRenamed({"_place0": "day", "_place1": "location"})
+    posting = (here.select(day.alias("day"), "location", "user_id").distinct()
+               .groupBy("day", "location").agg(F.count(F.lit(1)).alias("posting")))
+    posting = posting.withColumn("of_day", F.sum("posting").over(Window.partitionBy("day")))
+    everywhere = F.sum("accounts").over(Window.partitionBy("day", "normalized_tag"))
+    # products of counts, exact as decimals
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    scores = (used.withColumn("everywhere", everywhere).join(posting, ["day", "location"])
+              .withColumn("share", exact("everywhere") * exact("posting"))
+              .withColumn("score", exact("accounts") * exact("of_day") - F.col("share")))
+    return leading_rises(scores, ["day", "location"]).select(
+        "day", "location", "rank", "normalized_tag", "accounts",
+        (F.col("share").cast("double") / F.col("of_day")).alias("expected"),
+        (F.col("score").cast("double") / F.col("of_day")).alias("excess"))
+
+
+def daily_tag_engagement(posts: DataFrame) -> DataFrame:
+    """Per day and tag: posts, accounts, likes and reposts, and the place of most of the posts.
+
+    ``posts`` have event_time, user_id, location, likes, retweets and hashtags. Each post gives a
+    row for its account and one for its place. These are added up per account and per place, which
+    spreads a popular tag over many tasks, and only then per tag.
+    """
+    tags = F.array_distinct(F.filter("hashtags", lambda t: t.isNotNull()))
+    none = F.lit(0).cast("bigint")
+
+    def side(name: str, value: str, likes: Column, retweets: Column) -> Column:
+        return F.struct(F.lit(name).alias("side"), F.col(value).alias("value"), likes.alias("likes"), retweets.alias("retweets"))
+
+    sides = F.array(side("account", "user_id", F.coalesce("likes", none), F.coalesce("retweets", none)),
+                    side("place", "location", none, none))
+    rows = (posts.select(utc_day(F.col("event_time")).alias("day"), F.explode(tags).alias("hashtag"), sides.alias("sides"))
+            .select("day", "hashtag", F.inline("sides")))
+    parts = rows.groupBy("day", "hashtag", "side", "value").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("likes").alias("likes"), F.sum("retweets").alias("retweets"))
+    by_account, named = F.col("side") == "account", F.col("value").isNotNull()
+    top = F.min(F.when(~by_account & named, F.struct((-F.col("posts")).alias("neg"), F.col("value").alias("place"))))
+    return (parts.groupBy("day", "hashtag")
+            .agg(F.sum(F.when(by_account, F.col("posts"))).alias("posts"), F.count(F.when(by_account & named, 1)).alias("accounts"),
+                 F.sum("likes").alias("likes"), F.sum("retweets").alias("retweets"), top.alias("top"))
+            .select("day", "hashtag", "posts", "accounts", "likes", "retweets", F.col("top.place").alias("top_location")))

@@ -35,6 +35,19 @@ def tag_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return T.tag_spelling_variants(P.explode_post_tags(posts))
 
 
+def trending_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return T.trending_tags(P.timed_posts(topic_records(spark, folder), ("user_id", "hashtags")))
+
+
+def local_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return T.local_trends(P.timed_posts(topic_records(spark, folder), ("user_id", "location", "hashtags")))
+
+
+def daily_tag_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    fields = ("user_id", "location", "likes", "retweets", "hashtags")
+    return T.daily_tag_engagement(P.timed_posts(topic_records(spark, folder), fields))
+
+
 def arrival_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Timed posts with their arrival time; redelivered copies are still in."""
     return P.timed_posts(topic_records(spark, folder), fields=(),
