@@ -22,8 +22,8 @@ from tagpulse.plans.posts import counted_posts
 from tagpulse.plans.reports import stream_summaries
 from tagpulse.schemas import SUMMARY_SCHEMA
 from tagpulse.session import checkpoint_root, run_folder
-from tagpulse.sources.store import (clear_day_partitions, read_day_partitioned, read_partitions,
-                                    replace_table, write_day_partitions)
+from tagpulse.sources.store import (clear_day_partitions, commit_parts, read_day_partitioned, read_partitions,
+                                    read_parts, write_day_partitions)
 
 WINDOW_COUNTS_BY_DAY = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -39,20 +39,28 @@ BACKFILL_START = dt.datetime(2025, 3, 10)
 BACKFILL_END = dt.datetime(2025, 3, 12)
 
 
+def commit_summaries(summaries: DataFrame, table: str, replaces: list) -> None:
+    """Write window summaries to a table that is kept in parts by UTC day, replacing these days."""
+    commit_parts(summaries.withColumn("day", utc_day(F.col("window_start"))), table, "day", replaces)
+
+
 def refresh_summaries(spark: SparkSession, summary_table: str, recomputed: DataFrame) -> DataFrame:
     """Upsert recomputed summaries into the summary table at ``summary_table``.
 
-    Every metric of a recomputed window is replaced; other windows are kept.
-    The merged table replaces the stored one only once fully written.
+    Every metric of a recomputed window is replaced; other windows are kept. Only the days with
+    recomputed windows are read and written, and they become current together.
     """
-    stored = spark.read.schema(SUMMARY_SCHEMA).parquet(summary_table)
-    replace_table(spark, M.upsert(stored, recomputed, ["window_start"]), summary_table)
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_table)
+    checkpoint_root(spark)
+    recomputed = recomputed.checkpoint()
+    days = [r.day for r in recomputed.select(utc_day(F.col("window_start")).alias("day")).distinct().collect()]
+    stored = read_parts(spark, summary_table, SUMMARY_SCHEMA, "day", days)
+    commit_summaries(M.upsert(stored, recomputed, ["window_start"]), summary_table, days)
+    return read_parts(spark, summary_table, SUMMARY_SCHEMA)
 
 
 def refresh_window_summaries(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{run_folder(spark, 'refresh_window_summaries')}/window_summaries"
-    stream_summaries(spark, folder).write.parquet(table)
+    commit_summaries(stream_summaries(spark, folder), table, [])
     return refresh_summaries(spark, table, W.window_summary(counted_posts(spark, folder)))
 
 

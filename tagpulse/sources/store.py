@@ -1,13 +1,14 @@
-"""Table writes: whole-table replacement and per-day partition replacement.
+"""Table writes: commits of whole parts, and replacement of partitions in place.
 
-Writes go through Spark's Parquet writer; the only file-system calls are the
-two renames of :func:`replace_table`, made through Hadoop's FileSystem API so
-they work on HDFS, object stores and local disks alike.
+Writes go through Spark's Parquet writer. What else touches files, such as the list of
+current folders in :func:`commit_parts`, uses Hadoop's FileSystem API, so it works on HDFS,
+object stores and local disks alike.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -30,33 +31,56 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isFile()
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str | None:
-    """Write ``df`` as the table at ``path``, keeping the old table until it succeeds.
-
-    The new table is written in full to a sibling staging folder first, so a
-    failed write leaves the stored table whole. Then the stored folder is
-    renamed aside and the staging folder renamed into place; the previous
-    version stays beside it (returned) for rollback or later pruning. ``df``
-    may read from ``path`` itself: the staging write completes before the
-    swap. One writer per table at a time.
+def _committed_parts(spark: SparkSession, path: str) -> tuple[int, dict[str, list[str]]]:
+    """Number and parts of the last commit of the table at ``path``; each part has one or more folders."""
+    fs, log = _fs_path(spark, f"{path}/_commits")
+    names = sorted(f.getPath().getName() for f in fs.listStatus(log)) if fs.exists(log) else []
+    for name in reversed(names):
+        stream = fs.open(_fs_path(spark, f"{path}/_commits/{name}")[1])
+        try:
+            text = bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+        if text:  # an empty one was never finished
+            return int(name), json.loads(text)
+    return int(names[-1]) if names else -1, {}
+
+
+def commit_parts(df: DataFrame, path: str, column: str, replaces: list | None = None) -> None:
+    """Write ``df`` to the table at ``path``, in parts by ``column``, as one commit.
+
+    The parts in ``df`` and those named in ``replaces`` are replaced; without ``replaces``, rows are
+    added to their parts instead. Rows go to a new folder, and a small file that lists the folders of
+    all parts makes them current. So a write that fails or is cut off changes nothing, also on object
+    stores, and ``df`` may read the table itself. Other parts and earlier commits keep their files.
+    One writer per table at a time.
+    """
+    spark, folder = df.sparkSession, f"rows-{uuid.uuid4().hex[:12]}"
+    df.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(f"{path}/{folder}")
+    fs, written = _fs_path(spark, f"{path}/{folder}")
+    found = [f.getPath().getName() for f in fs.listStatus(written) if f.isDirectory()]
+    number, parts = _committed_parts(spark, path)
+    for value in replaces or ():
+        parts.pop(f"{column}={value}", None)
+    for part in found:
+        parts[part] = [*(parts.get(part, []) if replaces is None else []), folder]
+    out = fs.create(_fs_path(spark, f"{path}/_commits/{number + 1:012d}")[1], False)
+    try:
+        out.write(json.dumps(parts).encode())
+    finally:
+        out.close()
+
+
+def read_parts(spark: SparkSession, path: str, schema: StructType | str, column: str | None = None,
+               values: list | None = None) -> DataFrame:
+    """Current rows of a table written by :func:`commit_parts`, without the column that parts it.
+
+    With ``values``, only those parts are listed and read.
     """
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{path}.staging-{tag}"
-    df.write.mode("errorifexists").parquet(staging)
-    fs, target = _fs_path(spark, path)
-    _, staged = _fs_path(spark, staging)
-    previous = None
-    if fs.exists(target):
-        previous = f"{path}.previous-{tag}"
-        _, aside = _fs_path(spark, previous)
-        if not fs.rename(target, aside):
-            raise OSError(f"could not move {path} aside; stored table left in place")
-        if not fs.rename(staged, target):
-            fs.rename(aside, target)
-            raise OSError(f"could not move the new table into {path}; stored table restored")
-    elif not fs.rename(staged, target):
-        raise OSError(f"could not move the new table into {path}")
-    return previous
+    parts = _committed_parts(spark, path)[1]
+    wanted = parts if values is None else [f"{column}={value}" for value in values if f"{column}={value}" in parts]
+    folders = [f"{path}/{folder}/{part}" for part in wanted for folder in parts[part]]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def create_table(spark: SparkSession, path: str) -> None:
@@ -67,8 +91,12 @@ def create_table(spark: SparkSession, path: str) -> None:
 
 def read_partitions(spark: SparkSession, path: str, column: str, values: list, schema: StructType | str) -> DataFrame:
     """The rows of some partitions of the table at ``path``; no other folder is listed or read."""
-    folders = [f"{path}/{column}={value}" for value in values]
-    folders = [folder for folder in folders if path_exists(spark, folder)]
+    return read_folders(spark, path, [f"{column}={value}" for value in values], schema)
+
+
+def read_folders(spark: SparkSession, path: str, folders: list[str], schema: StructType | str) -> DataFrame:
+    """The rows of some folders of the partitioned table at ``path``, as far as they exist."""
+    folders = [f"{path}/{folder}" for folder in folders if path_exists(spark, f"{path}/{folder}")]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)

@@ -17,7 +17,7 @@ end, and posts behind the watermark are dropped (counted in the query
 progress). Results go to Spark's file sink, which commits exactly once.
 
 Redelivered records (same partition and offset) count once. Per-batch mode keeps
-the keys of all records in a table by offset block and batch, and reads the blocks
+the runs of offsets that it has read in a table by offset block, and reads the blocks
 that a batch touches, so that a copy is found however late it comes and a new
 record is never taken for one. Stateful mode holds keys until their window closes.
 """
@@ -27,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tagpulse.functions.windows import WINDOW, utc_day, window_end, window_start
 from tagpulse.operators import messages as E
@@ -36,7 +36,7 @@ from tagpulse.operators import windows as W
 from tagpulse.operators.lateness import WATERMARK_DELAY
 from tagpulse.schemas import (COUNT_DELTA_SCHEMA, DROP_SCHEMA, POST_DELTA_SCHEMA, SEEN_SCHEMA,
                               SUMMARY_BY_DAY_SCHEMA)
-from tagpulse.sources.store import (create_table, path_exists, read_partitions, write_day_partitions,
+from tagpulse.sources.store import (create_table, path_exists, read_folders, read_partitions, write_day_partitions,
                                     write_partitions)
 from tagpulse.sources.topic import write_messages
 
@@ -100,19 +100,36 @@ class StreamTables:
 
 
 def unseen_records(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """The records of ``batch`` that no other batch has brought, noted in the table at ``path``.
+    """The records of ``batch`` that no earlier batch has brought, noted in the table at ``path``.
 
-    Keys noted by the same batch are left out of the comparison, so a replayed batch has the
+    The table holds runs of offsets, so its size follows the gaps between records and not their
+    number. Each block of a million offsets has two slots: a batch reads the one that the batches
+    before it left, and writes all runs, its own included, to the other. So a replayed batch has the
     same records again. Copies within the batch stay.
     """
+    spark = batch.sparkSession
     block = F.concat_ws("-", "msg_partition", F.floor(F.col("msg_offset") / OFFSETS_PER_BLOCK))
-    keys = batch.select(*P.RECORD_KEY, block.alias("block"))
-    blocks = [r.block for r in keys.select("block").distinct().collect()]  # one per million offsets
-    seen = read_partitions(batch.sparkSession, path, "block", blocks, SEEN_SCHEMA)
-    earlier = seen.where(F.col("batch_id") != batch_id).select(*P.RECORD_KEY)
-    write_partitions(keys.join(earlier, P.RECORD_KEY, "left_anti").distinct()
-                     .withColumn("batch_id", F.lit(batch_id)), path, "block", "batch_id")
-    return batch.join(earlier, P.RECORD_KEY, "left_anti")
+    offset = F.col("msg_offset")
+    own = batch.select(block.alias("block"), offset.alias("first_offset"), offset.alias("last_offset"), F.lit(True).alias("own")).distinct()
+    blocks = [r.block for r in own.select("block").distinct().collect()]  # one per million offsets
+    slots = (read_partitions(spark, path, "block", blocks, SEEN_SCHEMA).where(F.col("batch_id") < batch_id)
+             .groupBy("block").agg(F.max_by("slot", "batch_id").alias("slot")).collect())
+    last = {r.block: r.slot for r in slots}
+    noted = read_folders(spark, path, [f"block={name}/slot={slot}" for name, slot in last.items()], SEEN_SCHEMA)
+    runs = own.unionByName(noted.select("block", "first_offset", "last_offset", F.lit(False).alias("own")))
+
+    before = Window.partitionBy("block").orderBy("first_offset", "own").rowsBetween(Window.unboundedPreceding, -1)
+    noted_to = F.max(F.when(~F.col("own"), F.col("last_offset"))).over(before)
+    marked = (runs.withColumn("seen", F.col("own") & F.coalesce(noted_to >= F.col("first_offset"), F.lit(False)))
+              .withColumn("starts", F.coalesce(F.col("first_offset") > F.max("last_offset").over(before) + 1, F.lit(True)).cast("int")))
+    run = F.sum("starts").over(Window.partitionBy("block").orderBy("first_offset", "own"))
+    free = spark.createDataFrame([(name, 1 - last.get(name, 1)) for name in blocks], "block string, slot int")
+    merged = (marked.withColumn("run", run).groupBy("block", "run")
+              .agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
+              .join(free, "block").select("first_offset", "last_offset", F.lit(batch_id).alias("batch_id"), "block", "slot"))
+    write_partitions(merged, path, "block", "slot")
+    copies = marked.where("seen").select("block", F.col("first_offset").alias("msg_offset"))
+    return batch.withColumn("block", block).join(copies, ["block", "msg_offset"], "left_anti").select(batch.columns)
 
 
 def batch_time(spark: SparkSession, batch_id: int, path: str) -> Column:
@@ -124,7 +141,8 @@ def batch_time(spark: SparkSession, batch_id: int, path: str) -> Column:
     return F.lit(spark.read.schema("processed_at timestamp").parquet(folder).first()[0])
 
 
-def start_batches(records: DataFrame, tables: StreamTables, name: str, body, trigger: dict | None = None):
+def start_batches(records: DataFrame, tables: StreamTables, name: str, body, trigger: dict | None = None,
+                  output_mode: str = "append"):
     """Run ``body(batch, batch_id)`` on every micro-batch that has records not seen before."""
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -134,7 +152,7 @@ def start_batches(records: DataFrame, tables: StreamTables, name: str, body, tri
         finally:
             batch.unpersist()
 
-    return (records.writeStream.foreachBatch(run)
+    return (records.writeStream.outputMode(output_mode).foreachBatch(run)
             .option("checkpointLocation", tables.checkpoint(name))
             .trigger(**(trigger or {"availableNow": True}))
             .start())
@@ -228,11 +246,11 @@ def count_batch(tables: StreamTables, with_summaries: bool = True, size: str = W
 
 
 def start_counts(records: DataFrame, tables: StreamTables, with_summaries: bool = True,
-                 trigger: dict | None = None):
+                 trigger: dict | None = None, output_mode: str = "append"):
     """Start the per-batch counting query (counts and, optionally, summaries)."""
     for path in (tables.counts, tables.post_counts, tables.summaries, tables.count_topic, tables.summary_topic):
         create_table(records.sparkSession, path)
-    return start_batches(records, tables, "counts", count_batch(tables, with_summaries), trigger)
+    return start_batches(records, tables, "counts", count_batch(tables, with_summaries), trigger, output_mode)
 
 
 def as_written_batch(tables: StreamTables, size: str = WINDOW, rsd: float = 0.05):
@@ -337,6 +355,16 @@ def await_all(queries: list) -> None:
             query.stop()
 
 
+def await_any(queries: list) -> None:
+    """Wait until one of the queries ends, and stop the others. If it failed, raise its error."""
+    try:
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def log_drops(spark: SparkSession, query, path: str) -> None:
     """Write each batch's input rows and rows dropped by the watermark until ``query`` ends.
 

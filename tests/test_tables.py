@@ -8,6 +8,8 @@ from tagpulse.operators import windows as W
 from tagpulse.operators.merge import upsert
 from tagpulse.plans import tables as jobs
 from tagpulse.plans.posts import counted_posts
+from tagpulse.schemas import SUMMARY_SCHEMA
+from tagpulse.sources.store import commit_parts, read_parts
 from tests.oracle import assert_same_rows, normalized
 
 CASES = [
@@ -42,7 +44,7 @@ def test_upsert_replaces_only_update_columns_and_is_idempotent(spark):
 def test_refresh_and_backfill_repeat_without_change(spark, sf001, tmp_path):
     posts = counted_posts(spark, sf001)
     table = str(tmp_path / "summaries")
-    jobs.stream_summaries(spark, sf001).write.parquet(table)
+    jobs.commit_summaries(jobs.stream_summaries(spark, sf001), table, [])
     recomputed = W.window_summary(posts)
     first = normalized(jobs.refresh_summaries(spark, table, recomputed).collect())
     second = normalized(jobs.refresh_summaries(spark, table, recomputed).collect())
@@ -69,3 +71,37 @@ def test_backfill_drops_stored_rows_missing_from_recount(spark, sf001, tmp_path)
     start, end = dt.datetime(2025, 3, 10), dt.datetime(2025, 3, 11)
     after = jobs.backfill_counts(spark, totals, posts.where(F.lit(False)), start, end)
     assert [(r.hashtag, r["count"]) for r in after.collect()] == [("ghost", 7)]
+
+
+def files(path):
+    return {str(f) for f in path.rglob("*.parquet")}
+
+
+def test_commits_replace_only_their_parts_and_failures_change_nothing(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "k int, v string"
+    rows = lambda *r: spark.createDataFrame(r, "k int, v string, day string")
+    read = lambda *a: sorted(map(tuple, read_parts(spark, table, schema, *a).collect()))
+    assert read() == []
+    commit_parts(rows((1, "a", "x"), (2, "b", "y"), (3, "c", None)), table, "day", [])
+    before = files(tmp_path)
+    commit_parts(rows((4, "d", "x")), table, "day")
+    assert read() == [(1, "a"), (2, "b"), (3, "c"), (4, "d")] and read("day", ["x"]) == [(1, "a"), (4, "d")]
+    commit_parts(read_parts(spark, table, schema, "day", ["x"]).withColumn("day", F.lit("x")).where("k = 4"), table, "day", ["x", "y"])
+    assert read() == [(3, "c"), (4, "d")] and before < files(tmp_path)
+    with pytest.raises(Exception, match="made to fail"):
+        commit_parts(rows((9, "z", "x")).withColumn("v", F.raise_error(F.lit("made to fail"))), table, "day", ["x"])
+    (tmp_path / "t" / "_commits" / "000000000009").touch()  # a writer that was cut off
+    assert read() == [(3, "c"), (4, "d")]
+    commit_parts(rows((5, "e", "z")), table, "day")
+    assert read() == [(3, "c"), (4, "d"), (5, "e")]
+
+
+def test_refresh_writes_only_touched_days(spark, tmp_path):
+    at = lambda day: dt.datetime(2024, 1, day)
+    rows = lambda *r: spark.createDataFrame([(at(d), at(d), n, n, t) for d, n, t in r], SUMMARY_SCHEMA)
+    table = str(tmp_path / "s")
+    jobs.commit_summaries(rows((1, 5, "a"), (2, 6, "b")), table, [])
+    before = files(tmp_path)
+    got = jobs.refresh_summaries(spark, table, rows((2, 7, None), (3, 8, "c")))
+    assert sorted((r.window_start.day, r.total_tweets, r.most_popular_hashtag) for r in got.collect()) == [(1, 5, "a"), (2, 7, None), (3, 8, "c")]
+    assert all("day=2024-01-01" not in f for f in files(tmp_path) - before)
