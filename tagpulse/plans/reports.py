@@ -25,16 +25,17 @@ from tagpulse.sources.tables import (BATCH_DIGESTS, WINDOW_SUMMARIES, read_batch
                                      read_count_log, read_summaries, table_path)
 
 
-def run_batch_report(spark: SparkSession, count_log_path: str, report_path: str,
+def run_batch_report(spark: SparkSession, count_log: str | DataFrame, report_path: str,
                      show: bool = True) -> DataFrame:
-    """Scan the count table once, show the three reports, write the digest.
+    """Scan the count table (a path or a DataFrame) once, show the three reports, write the digest.
 
     ``execution_time`` covers the scan and the reports. Returns the one-row
     digest that was written (execution_time, total_records, top_hashtag).
     """
     apply_required_conf(spark)
     started = time.perf_counter()
-    log = read_count_log(spark, count_log_path).persist(StorageLevel.MEMORY_AND_DISK)
+    log = read_count_log(spark, count_log) if isinstance(count_log, str) else count_log
+    log = log.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total = log.count()
         reports = (C.top_tags_by_peak(log), C.most_active_windows(log), C.tag_trend_head(log))

@@ -38,6 +38,10 @@ COUNT_LOG_SCHEMA = T.StructType([
     T.StructField("window_end", T.TimestampType()),
 ])
 
+# The same with totals, whose counts can be larger.
+COUNT_TABLE_SCHEMA = T.StructType([T.StructField(f.name, T.LongType() if f.name == "tag_count" else f.dataType)
+                                   for f in COUNT_LOG_SCHEMA])
+
 # Stored window summary table, keyed by window_start.
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -52,6 +56,8 @@ SEEN_SCHEMA = "first_offset bigint, last_offset bigint, batch_id bigint, block s
 POSTS_SCHEMA = """msg_partition int, msg_offset bigint, broker_ts timestamp, user_id string,
     timestamp string, content string, hashtags array<string>, location string, likes int,
     retweets int, event_time timestamp, event_day date, batch_id bigint"""
+STORED_POST_SCHEMA = POSTS_SCHEMA.partition(", event_day")[0]
+QUARANTINE_SCHEMA = "msg_partition int, msg_offset bigint, broker_ts timestamp, reason string, raw_value binary"
 COUNT_DELTA_SCHEMA = """window_start timestamp, window_end timestamp, hashtag string, count bigint,
     processed_at timestamp, window_day date, batch_id bigint"""
 POST_DELTA_SCHEMA = "window_start timestamp, total_tweets bigint, window_day date, batch_id bigint"
