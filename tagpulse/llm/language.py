@@ -9,7 +9,6 @@ explains most of the text wins.
 from __future__ import annotations
 
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,11 +16,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tagpulse.llm.words import WordCache
+
 GRAM = 4
 SLOTS = 1 << 21
 SHIFTS = (0, 21, 42)  # of the bits of an n-gram's hash that name its slots
 MIN_RATE = 1e-5  # of an n-gram in a language; so a language has at most 1 / MIN_RATE of them
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 4_000_000  # n-grams of all languages
 UNKNOWN = "und"
 
 
@@ -95,11 +96,11 @@ def learn(labelled: DataFrame, folder: str) -> GramFilter:
     least ``MIN_RATE`` of its text, which bounds what the driver receives.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        WordCache.release()
         held: dict[str, list[np.ndarray]] = {}
-        sizes: Counter[str] = Counter()
+        size = 0
 
         def counted(lang: str) -> pd.DataFrame:
-            sizes[lang] = 0
             grams, counts = np.unique(np.concatenate(held.pop(lang)), return_counts=True)
             return pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": counts})
 
@@ -107,9 +108,10 @@ def learn(labelled: DataFrame, folder: str) -> GramFilter:
             for lang, text in zip(batch.lang, batch.text):
                 hashes = gram_hashes(text)
                 held.setdefault(lang, []).append(hashes)
-                sizes[lang] += len(hashes)
-                if sizes[lang] > COUNTED_AT_ONCE:
-                    yield counted(lang)
+                size += len(hashes)
+                if size > COUNTED_AT_ONCE:
+                    yield from map(counted, list(held))
+                    size = 0
         yield from map(counted, list(held))
 
     (labelled.select("lang", "text").dropna().mapInPandas(count, "lang string, gram long, n long")

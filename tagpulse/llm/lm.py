@@ -31,6 +31,7 @@ FIRST_WORDS = 1000
 CLASSES = 40
 ROUNDS = 2
 SWEEPS = 8
+CHUNKS_ADDED = 1000
 SIDES = 128  # room for the classes after a word and those before it
 END = b""  # closes every text; no word is empty
 CHUNK_SCHEMA = """chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<long>,
@@ -129,80 +130,128 @@ def count_bigrams(chunks: DataFrame, words: np.ndarray) -> np.ndarray:
         pairs = np.flatnonzero(total)
         yield pd.DataFrame({"pair": pairs, "n": total[pairs]})
 
-    found = (chunks.select("held_out", "lengths", "tokens", "words").mapInPandas(count, "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    bigrams = np.zeros(size * size)
-    bigrams[found.pair] = found.n
-    return bigrams.reshape(size, size)
+    pairs = chunks.select("held_out", "lengths", "tokens", "words").mapInPandas(count, "pair long, n long")
+    return filled(pairs, size * size).reshape(size, size)
 
 
-def count_neighbours(texts: DataFrame, classed: DataFrame, each_word: bool) -> DataFrame:
-    """``word, seen``: how often classes stand after and before words in the training texts of a chunk.
+def class_arrays(chunk: pa.Table, classed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a chunk: its words, their classes, which have one of their own, and its training tokens with those before."""
+    words = chunk.column("words").combine_chunks().flatten().to_numpy()
+    classes, chosen = np.full(len(words), CLASSES), np.zeros(len(words), bool)
+    slots = classed.column("slot").to_numpy()
+    classes[slots], chosen[slots] = classed.column("class").to_numpy(), True
+    held_out, lengths, tokens = (chunk.column(name)[0].as_py() for name in ("held_out", "lengths", "tokens"))
+    tokens = np.frombuffer(tokens, np.int32).astype(np.int64)
+    trained = np.repeat(~np.array(held_out), lengths)
+    return words, classes, chosen, np.roll(tokens, 1)[trained], tokens[trained]
 
-    ``texts`` are chunks, and ``classed`` has ``of_chunk, slot, class`` of their classed words. An
-    entry of ``seen`` is ``count * SIDES + class``, with ``SIDES // 2`` added for a class before the
-    word. A row without ``word`` holds the chunk's class transitions; without ``each_word``, there
-    are no others.
+
+def class_transitions(texts: DataFrame, classed: DataFrame) -> np.ndarray:
+    """How often each class follows each other one in training texts.
+
+    ``texts`` are chunks, and ``classed`` has ``of_chunk, slot, class`` of their classed words.
     """
     def count(chunk: pa.Table, classed: pa.Table) -> pa.Table:
-        c = {name: chunk.column(name)[0].as_py() for name in ("held_out", "lengths", "tokens")}
-        words = chunk.column("words").combine_chunks().flatten().to_numpy()
-        classes, chosen = np.full(len(words), CLASSES), np.zeros(len(words), bool)
-        slots = classed.column("slot").to_numpy()
-        classes[slots], chosen[slots] = classed.column("class").to_numpy(), True
-        tokens = np.frombuffer(c["tokens"], np.int32).astype(np.int64)
-        trained = np.repeat(~np.array(c["held_out"]), c["lengths"])
-        before, tokens = np.roll(tokens, 1)[trained], tokens[trained]
-        transitions = np.bincount(classes[before] * (CLASSES + 1) + classes[tokens], minlength=(CLASSES + 1) ** 2)
-        names, values, sizes = [None], [transitions], [len(transitions)]
-        if each_word:
-            sides = np.concatenate([(before * SIDES + classes[tokens])[chosen[before]],
-                                    (tokens * SIDES + SIDES // 2 + classes[before])[chosen[tokens]]])
-            found, n = np.unique(sides, return_counts=True)
-            slots, entries = np.unique(found // SIDES, return_counts=True)
-            names, values, sizes = pa.array([*names, *words[slots].tolist()], pa.int64()), [*values, n * SIDES + found % SIDES], [*sizes, *entries]
-        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        seen = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values), pa.int64()))
-        return pa.table({"word": pa.array(names, pa.int64()), "seen": seen})
-
-    return texts.groupBy("chunk").cogroup(classed.groupBy("of_chunk")).applyInArrow(count, "word long, seen array<long>")
-
-
-def class_transitions(neighbours: DataFrame) -> np.ndarray:
-    """How often each class follows each other one, from the rows of :func:`count_neighbours` without a word."""
-    found = (neighbours.where("word is null").select(F.posexplode("seen").alias("pair", "n"))
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    transitions = np.zeros((CLASSES + 1) ** 2)
-    transitions[found.pair] = found.n
-    return transitions.reshape(CLASSES + 1, CLASSES + 1)
+        _, classes, _, before, tokens = class_arrays(chunk, classed)
+        n = np.bincount(classes[before] * (CLASSES + 1) + classes[tokens], minlength=(CLASSES + 1) ** 2)
+        return pa.table({"pair": np.arange(len(n)), "n": n})
 
+    pairs = texts.groupBy("chunk").cogroup(classed.groupBy("of_chunk")).applyInArrow(count, "pair long, n long")
+    return filled(pairs, (CLASSES + 1) ** 2).reshape(CLASSES + 1, CLASSES + 1)
 
-def exchange_round(neighbours: DataFrame, model: ClassModel) -> DataFrame:
-    """``word, class``: every word in the class where ``model`` finds its neighbours most likely."""
-    def best(words: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"word": words, "class": model.best_classes(seen).astype(np.int32)})
 
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, carried = np.empty(0, np.int64), np.empty((0, SIDES))  # a word may go on in the next batch
+def filled(counts: DataFrame, size: int) -> np.ndarray:
+    """The sums of ``n`` by ``pair``, which has ``size`` values, as an array."""
+    found, sums = counts.groupBy("pair").agg(F.sum("n").alias("n")).toPandas(), np.zeros(size)
+    sums[found.pair] = found.n
+    return sums
+
+
+def neighbours_of_words(texts: DataFrame, classed: DataFrame, chunks: int) -> DataFrame:
+    """``word, class, seen``: how often classes stand after and before each classed word in training texts.
+
+    Arguments are as in :func:`class_transitions`. An entry of ``seen`` is ``count * SIDES + class``,
+    with ``SIDES // 2`` added for a class before the word. Counts are added up over ``CHUNKS_ADDED``
+    of all ``chunks`` at a time, so that a frequent word is not left to one task, and then by word.
+    """
+    def count(chunk: pa.Table, classed: pa.Table) -> pa.Table:
+        words, classes, chosen, before, tokens = class_arrays(chunk, classed)
+        sides = np.concatenate([(before * SIDES + classes[tokens])[chosen[before]],
+                                (tokens * SIDES + SIDES // 2 + classes[before])[chosen[tokens]]])
+        found, n = np.unique(sides, return_counts=True)
+        slots, entries = np.unique(found // SIDES, return_counts=True)
+        ends = pa.array(np.concatenate([[0], np.cumsum(entries)]), pa.int32())
+        # a chunk has too few tokens for larger integers
+        seen = pa.ListArray.from_arrays(ends, pa.array((n * SIDES + found % SIDES).astype(np.int32)))
+        return pa.table({"word": words[slots], "class": classes[slots].astype(np.int32), "seen": seen,
+                         "chunk": np.full(len(slots), chunk.column("chunk")[0].as_py())})
+
+    counted = (texts.groupBy("chunk").cogroup(classed.groupBy("of_chunk"))
+               .applyInArrow(count, "word long, class int, seen array<int>, chunk long"))
+    group = F.pmod(F.xxhash64("chunk"), F.lit(chunks // CHUNKS_ADDED + 1))
+    return added_up(added_up(counted, "word", group), "word")
+
+
+def sides_seen(seen: pa.Array, group: np.ndarray, groups: int) -> np.ndarray:
+    """Counts by group and side from entries of ``seen``; ``group`` numbers its rows."""
+    entries, lengths = seen.flatten().to_numpy(), seen.value_lengths().to_numpy()
+    return np.bincount(np.repeat(group, lengths) * SIDES + entries % SIDES, entries // SIDES,
+                       minlength=groups * SIDES).reshape(-1, SIDES)
+
+
+def added_up(neighbours: DataFrame, *keys) -> DataFrame:
+    """One row for the rows of ``neighbours`` with the same word that ``keys`` deal to the same task."""
+    def row_each(words: np.ndarray, classes: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+        row, side = np.nonzero(total)
+        ends = pa.array(np.concatenate([[0], np.cumsum(np.count_nonzero(total, axis=1))]), pa.int32())
+        seen = pa.ListArray.from_arrays(ends, pa.array(total[row, side].astype(np.int64) * SIDES + side))
+        return pa.RecordBatch.from_pydict({"word": words, "class": classes, "seen": seen})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # a word may go on in the next batch
         for batch in batches:
             if not batch.num_rows:
                 continue
-            seen = batch.column("seen")
-            entries, lengths = seen.flatten().to_numpy(), seen.value_lengths().to_numpy()
-            words, group = np.unique(batch.column("word").to_numpy(), return_inverse=True)
-            total = np.bincount(np.repeat(group, lengths) * SIDES + entries % SIDES, entries // SIDES,
-                                minlength=len(words) * SIDES).reshape(-1, SIDES)
-            if len(last) and last[0] == words[0]:
-                total[0] += carried[0]
-            elif len(last):
-                yield best(last, carried)
-            yield best(words[:-1], total[:-1])
-            last, carried = words[-1:], total[-1:]
-        if len(last):
-            yield best(last, carried)
-
-    return (neighbours.where("word is not null").repartition("word").sortWithinPartitions("word")
-            .mapInArrow(move, "word long, class int"))
+            words, firsts, group = np.unique(batch.column("word").to_numpy(), return_index=True, return_inverse=True)
+            classes, total = batch.column("class").to_numpy()[firsts], sides_seen(batch.column("seen"), group, len(words))
+            if last and last[0][0] == words[0]:
+                total[0] += last[2][0]
+            elif last:
+                yield row_each(*last)
+            yield row_each(words[:-1], classes[:-1], total[:-1])
+            last = words[-1:], classes[-1:], total[-1:]
+        if last:
+            yield row_each(*last)
+
+    return (neighbours.repartition(*keys).select("word", "class", "seen").sortWithinPartitions("word")
+            .mapInArrow(add, "word long, class int, seen array<long>"))
+
+
+def transitions_of(neighbours: DataFrame, tokens: int) -> np.ndarray:
+    """How often each class follows each other one, from :func:`neighbours_of_words`; there are ``tokens`` in all."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CLASSES + 1, SIDES))
+        for batch in batches:
+            total += sides_seen(batch.column("seen"), batch.column("class").to_numpy().astype(np.int64), CLASSES + 1)
+        yield pa.RecordBatch.from_pydict({"pair": np.arange(total.size), "n": total.ravel().astype(np.int64)})
+
+    sides = filled(neighbours.mapInArrow(count, "pair long, n long"), (CLASSES + 1) * SIDES).reshape(-1, SIDES)
+    transitions = sides[:, :CLASSES + 1].copy()
+    # words without a class of their own have no rows; what follows them is told by the words behind them
+    transitions[CLASSES, :CLASSES] = sides[:CLASSES, SIDES // 2 + CLASSES]
+    transitions[CLASSES, CLASSES] = 0
+    transitions[CLASSES, CLASSES] = tokens - transitions.sum()
+    return transitions
+
+
+def exchange_round(neighbours: DataFrame, model: ClassModel) -> DataFrame:
+    """``word, class``: every word in the class where ``model`` finds its neighbours most likely."""
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen = sides_seen(batch.column("seen"), np.arange(batch.num_rows), batch.num_rows)
+            yield pa.RecordBatch.from_pydict({"word": batch.column("word"), "class": model.best_classes(seen).astype(np.int32)})
+
+    return neighbours.select("word", "seen").mapInArrow(move, "word long, class int")
 
 
 def score_texts(documents: DataFrame, folder: str) -> DataFrame:
@@ -231,14 +280,18 @@ def score_texts(documents: DataFrame, folder: str) -> DataFrame:
     classed = frequent.join(F.broadcast(first), "word", "left").fillna(CLASSES, "class")  # at most FIRST_WORDS rows
     n_classed = frequent.count()
     texts = chunks.select("chunk", "held_out", "lengths", "tokens", "words")
+    n_chunks = chunks.count()
     for number in range(ROUNDS + 1):
         placed = in_chunks.where("n > 0").join(classed, "word").select(F.col("chunk").alias("of_chunk"), "slot", "class")
-        count_neighbours(texts, placed, number < ROUNDS).write.parquet(f"{folder}/neighbours-{number}")
+        n_own = n_classed if number else min(n_classed, len(top))
+        if number == ROUNDS:
+            model.learn(class_transitions(texts, placed), n_own)
+            break
+        neighbours_of_words(texts, placed, n_chunks).write.parquet(f"{folder}/neighbours-{number}")
         neighbours = spark.read.parquet(f"{folder}/neighbours-{number}")
-        model.learn(class_transitions(neighbours), n_classed if number else min(n_classed, len(top)))
-        if number < ROUNDS:
-            exchange_round(neighbours, model).write.parquet(f"{folder}/classes-{number}")
-            classed = spark.read.parquet(f"{folder}/classes-{number}")
+        model.learn(transitions_of(neighbours, tokens), n_own)
+        exchange_round(neighbours, model).write.parquet(f"{folder}/classes-{number}")
+        classed = spark.read.parquet(f"{folder}/classes-{number}")
     known = counts.join(classed, "word", "left")
     totals = in_chunks.select("chunk", "slot", "word").join(known, "word").select(F.col("chunk").alias("of_chunk"), "slot", "n", "class")
 

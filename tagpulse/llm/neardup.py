@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from tagpulse.llm.components import connected_components
+from tagpulse.llm.words import WordCache
 
 BANDS = 32
 BAND_VALUES = 6
@@ -107,6 +108,7 @@ def near_duplicates(documents: DataFrame, folder: str, words: int = 5, percent:
     spark = documents.sparkSession
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        WordCache.release()
         for batch in batches:
             found = [shingle_set(t or "", words) for t in batch.text]
             yield pd.DataFrame({

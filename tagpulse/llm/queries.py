@@ -28,6 +28,8 @@ def tokenizer(name: str) -> str:
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     apply_required_conf(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+    # every step is written to a table, so its shuffle files can go at once
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
     return spark.read.parquet(table_path(folder, "documents"))
 
 

@@ -45,6 +45,12 @@ class WordCache:
         self.encode_words, self.tails = encode_words, tails
         self.clear()
 
+    @classmethod
+    def release(cls) -> None:
+        """Empty the cache in use, for a task that needs the worker's memory for other things."""
+        if cls.in_use:
+            cls.in_use.clear()
+
     def clear(self) -> None:
         self.known: dict[str, bytes] = {"": b""}
         self.chars = 0
@@ -52,8 +58,7 @@ class WordCache:
     def ids(self, *texts: list[str]) -> list[bytes]:
         """The ids of each of some texts, given by their words."""
         if WordCache.in_use is not self:
-            if WordCache.in_use:
-                WordCache.in_use.clear()
+            WordCache.release()
             WordCache.in_use = self
         if self.chars > CACHED_CHARS:
             self.clear()

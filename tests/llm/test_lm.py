@@ -40,6 +40,22 @@ def test_every_word_but_the_rarest_gets_a_class(spark, tmp_path):
     assert sum(r.score for r in held) > 0.88 * sum(r.base_score for r in held)
 
 
+def test_neighbours_give_the_same_transitions_as_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lm, "CHUNKS_ADDED", 2)
+    rng = random.Random(14)
+    docs = spark.createDataFrame([(i, i % 4 == 0, " ".join(f"w{int(rng.expovariate(0.2))}" for _ in range(40))) for i in range(90)],
+                                 "doc_id long, held_out boolean, text string").repartition(6)
+    docs.mapInPandas(lm.cut_into_chunks, lm.CHUNK_SCHEMA).write.parquet(f"{tmp_path}/c")
+    chunks = spark.read.parquet(f"{tmp_path}/c")
+    words = [r for c in chunks.collect() for r in ((c.chunk, slot, word) for slot, word in enumerate(c.words)) if r[2] % 5]
+    # four fifths of the words have classes, and a few of those the last one
+    classed = spark.createDataFrame([(c, slot, word % 7 if word % 3 else lm.CLASSES) for c, slot, word in words], "of_chunk long, slot int, class int")
+    neighbours = lm.neighbours_of_words(chunks, classed, chunks.count())
+    tokens = docs.where("not held_out").count() * 41
+    assert (lm.transitions_of(neighbours, tokens) == lm.class_transitions(chunks, classed)).all()
+    assert neighbours.count() == len({r.word for r in neighbours.collect()})
+
+
 def test_exchange_finds_the_classes():
     bigrams = np.zeros((12, 12))
     for a in range(12):
