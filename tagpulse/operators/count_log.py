@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tagpulse.functions.windows import WINDOW, window_end
+from tagpulse.functions.windows import WINDOW, utc_day, window_end
 from tagpulse.operators.windows import ranked_head
 
 EMPTY_TAG = "None"
@@ -103,3 +103,28 @@ def count_log_digest(log: DataFrame) -> DataFrame:
                         _leader("total_count").alias("top"))
             .select("total_records",
                     F.coalesce(F.col("top.tag"), F.lit(EMPTY_TAG)).alias("top_hashtag")))
+
+
+def compacted(log: DataFrame, size: str = WINDOW) -> DataFrame:
+    """Rows of the same window and tag as one: their summed count and latest ``processed_at``.
+
+    The latest times of different windows are those of different rows, so (processed_at, hashtag)
+    stays unique.
+    """
+    return (log.groupBy("window_start", "hashtag")
+            .agg(F.max("processed_at").alias("processed_at"), F.sum("tag_count").alias("tag_count"))
+            .select("processed_at", "hashtag", "tag_count", "window_start",
+                    window_end(F.col("window_start"), size).alias("window_end")))
+
+
+def days_to_compact(log: DataFrame, allowed_lateness: str, size: str = WINDOW) -> DataFrame:
+    """Closed days (``day``) of ``log`` that :func:`compacted` would change.
+
+    A day is closed once the newest ``processed_at`` of the whole log is ``allowed_lateness`` past its end.
+    """
+    newest = log.agg(F.max("processed_at")).first()[0]
+    end = F.to_timestamp(F.date_add("day", 1)) + F.expr(f"INTERVAL {allowed_lateness}")
+    fits = F.col("window_end").eqNullSafe(window_end(F.col("window_start"), size))
+    groups = (log.withColumn("day", utc_day(F.col("window_start"))).where(end <= F.lit(newest))
+              .groupBy("day", "window_start", "hashtag").agg(F.count(F.lit(1)).alias("rows"), F.min(fits).alias("fits")))
+    return groups.where((F.col("rows") > 1) | ~F.col("fits")).select("day").distinct()

@@ -39,3 +39,21 @@ EXPORT_WINDOW_COUNTS_BY_DAY = """
 SELECT CAST(window_start AS DATE) AS day, window_start, window_end, hashtag, count
 FROM (""" + HASHTAG_WINDOW_COUNTS + """)
 """
+
+COMPACTED_COUNT_LOG = """
+WITH log AS (
+    SELECT timezone('UTC', processed_at) AS processed_at, hashtag, tag_count,
+           timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end
+    FROM tag_counts_log
+),
+marked AS (
+    SELECT *, coalesce(date_trunc('day', window_start) + INTERVAL 1 DAY + INTERVAL 10 MINUTE
+                       <= (SELECT max(processed_at) FROM log), false) AS closed
+    FROM log
+)
+SELECT max(processed_at) AS processed_at, hashtag, CAST(sum(tag_count) AS BIGINT) AS tag_count, window_start,
+       window_start + INTERVAL 15 MINUTE AS window_end
+FROM marked WHERE closed GROUP BY window_start, hashtag
+UNION ALL
+SELECT processed_at, hashtag, tag_count, window_start, window_end FROM marked WHERE NOT closed
+"""

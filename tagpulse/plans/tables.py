@@ -17,10 +17,11 @@ from tagpulse.functions.windows import utc_day
 from tagpulse.operators import count_log as C
 from tagpulse.operators import merge as M
 from tagpulse.operators import windows as W
+from tagpulse.operators.lateness import WATERMARK_DELAY
 from tagpulse.plans.count_log import stored_counts
 from tagpulse.plans.posts import counted_posts
 from tagpulse.plans.reports import stream_summaries
-from tagpulse.schemas import SUMMARY_SCHEMA
+from tagpulse.schemas import COUNT_TABLE_SCHEMA, SUMMARY_SCHEMA
 from tagpulse.session import checkpoint_root, run_folder
 from tagpulse.sources.store import (clear_day_partitions, commit_parts, read_day_partitioned, read_partitions,
                                     read_parts, write_day_partitions)
@@ -126,3 +127,36 @@ def export_counts_by_day(spark: SparkSession, counts: DataFrame, path: str) -> D
 def export_window_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_folder(spark, 'export_window_counts_by_day')}/window_counts"
     return export_counts_by_day(spark, W.hashtag_window_counts(counted_posts(spark, folder)), path)
+
+
+def append_counts(spark: SparkSession, table: str, counted: DataFrame) -> None:
+    """Add the count rows of a micro-batch to a count table that is kept in parts by UTC day.
+
+    Micro-batches come in order, so a day that already has a row as new as the batch has this batch,
+    as it was or merged with others. A batch that is replayed is therefore not counted twice.
+    """
+    counted = counted.select(*COUNT_TABLE_SCHEMA.fieldNames()).withColumn("day", utc_day(F.col("window_start")))
+    stored = read_parts(spark, table, COUNT_TABLE_SCHEMA, "day", [r.day for r in counted.select("day").distinct().collect()])
+    known = stored.groupBy(utc_day(F.col("window_start")).alias("known_day")).agg(F.max("processed_at").alias("newest"))
+    fresh = counted.join(known, F.col("day").eqNullSafe(F.col("known_day")), "left").where(F.col("newest").isNull() | (F.col("processed_at") > F.col("newest")))
+    commit_parts(fresh.select(counted.columns), table, "day")
+
+
+def compact_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Merge the rows of closed days in the count table at ``table``: one row per window and tag.
+
+    Only days that change are written, and they replace the stored ones together. Rows that arrive
+    later for such a day are merged by the next run.
+    """
+    log = read_parts(spark, table, COUNT_TABLE_SCHEMA)
+    days = [r.day for r in C.days_to_compact(log, WATERMARK_DELAY).collect()]
+    if days:
+        merged = C.compacted(read_parts(spark, table, COUNT_TABLE_SCHEMA, "day", days))
+        commit_parts(merged.withColumn("day", utc_day(F.col("window_start"))), table, "day", days)
+    return read_parts(spark, table, COUNT_TABLE_SCHEMA)
+
+
+def compact_count_log(spark: SparkSession, folder: str) -> DataFrame:
+    table = f"{run_folder(spark, 'compact_count_log')}/tag_counts"
+    commit_parts(stored_counts(spark, folder).withColumn("day", utc_day(F.col("window_start"))), table, "day", [])
+    return compact_counts(spark, table)

@@ -46,6 +46,10 @@ def _committed_parts(spark: SparkSession, path: str) -> tuple[int, dict[str, lis
     return int(names[-1]) if names else -1, {}
 
 
+def _part(column: str, value) -> str:
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
 def commit_parts(df: DataFrame, path: str, column: str, replaces: list | None = None) -> None:
     """Write ``df`` to the table at ``path``, in parts by ``column``, as one commit.
 
@@ -61,7 +65,7 @@ def commit_parts(df: DataFrame, path: str, column: str, replaces: list | None =
     found = [f.getPath().getName() for f in fs.listStatus(written) if f.isDirectory()]
     number, parts = _committed_parts(spark, path)
     for value in replaces or ():
-        parts.pop(f"{column}={value}", None)
+        parts.pop(_part(column, value), None)
     for part in found:
         parts[part] = [*(parts.get(part, []) if replaces is None else []), folder]
     out = fs.create(_fs_path(spark, f"{path}/_commits/{number + 1:012d}")[1], False)
@@ -78,7 +82,7 @@ def read_parts(spark: SparkSession, path: str, schema: StructType | str, column:
     With ``values``, only those parts are listed and read.
     """
     parts = _committed_parts(spark, path)[1]
-    wanted = parts if values is None else [f"{column}={value}" for value in values if f"{column}={value}" in parts]
+    wanted = parts if values is None else [part for part in (_part(column, value) for value in values) if part in parts]
     folders = [f"{path}/{folder}/{part}" for part in wanted for folder in parts[part]]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 

@@ -8,7 +8,7 @@ from tagpulse.operators import windows as W
 from tagpulse.operators.merge import upsert
 from tagpulse.plans import tables as jobs
 from tagpulse.plans.posts import counted_posts
-from tagpulse.schemas import SUMMARY_SCHEMA
+from tagpulse.schemas import COUNT_TABLE_SCHEMA, SUMMARY_SCHEMA
 from tagpulse.sources.store import commit_parts, read_parts
 from tests.oracle import assert_same_rows, normalized
 
@@ -16,6 +16,7 @@ CASES = [
     ("refresh_window_summaries", S.REFRESH_WINDOW_SUMMARIES),
     ("merge_count_totals", S.MERGE_COUNT_TOTALS),
     ("backfill_window_counts", S.BACKFILL_WINDOW_COUNTS),
+    ("compact_count_log", S.COMPACTED_COUNT_LOG),
     ("export_window_counts_by_day", S.EXPORT_WINDOW_COUNTS_BY_DAY),
 ]
 
@@ -105,3 +106,21 @@ def test_refresh_writes_only_touched_days(spark, tmp_path):
     got = jobs.refresh_summaries(spark, table, rows((2, 7, None), (3, 8, "c")))
     assert sorted((r.window_start.day, r.total_tweets, r.most_popular_hashtag) for r in got.collect()) == [(1, 5, "a"), (2, 7, None), (3, 8, "c")]
     assert all("day=2024-01-01" not in f for f in files(tmp_path) - before)
+
+
+def test_compaction_merges_late_rows_and_ignores_replays(spark, tmp_path):
+    at = lambda day, hour, minute=0: dt.datetime(2024, 1, day, hour, minute)
+    batch = lambda when, *r: spark.createDataFrame([(when, tag, n, start, start and start + dt.timedelta(minutes=15)) for start, tag, n in r], COUNT_TABLE_SCHEMA)
+    table = str(tmp_path / "counts")
+    read = lambda df: sorted((r.window_start is None, r.window_start, r.hashtag, r.tag_count) for r in df.collect())
+    first = batch(at(1, 10), (at(1, 9), "a", 1), (at(1, 9), "b", None), (None, "c", 5))
+    last = batch(at(2, 1), (at(1, 9), "a", 2), (at(2, 0), "a", 3))
+    for rows in (first, first, last):
+        jobs.append_counts(spark, table, rows)
+    want = [(False, at(1, 9), "a", 3), (False, at(1, 9), "b", None), (False, at(2, 0), "a", 3), (True, None, "c", 5)]
+    assert read(jobs.compact_counts(spark, table)) == want
+    jobs.append_counts(spark, table, last)  # replayed
+    before = files(tmp_path)
+    assert read(jobs.compact_counts(spark, table)) == want and files(tmp_path) == before
+    jobs.append_counts(spark, table, batch(at(2, 2), (at(1, 9), "a", 10)))
+    assert read(jobs.compact_counts(spark, table))[0] == (False, at(1, 9), "a", 13)
