@@ -44,6 +44,15 @@ def word_hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - 2**63
 
 
+def packed(tokens: np.ndarray) -> bytes:
+    """Numbers byte by byte: first all their low bytes, at last the high ones, which compress to little."""
+    return tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(tokens: bytes) -> np.ndarray:
+    return np.frombuffer(tokens, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def cut_into_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Texts as numbers of words in their chunk's vocabulary, with the counts of training texts."""
     number, index, docs, chars = TaskContext.get().partitionId() << 32, {}, [], 0
@@ -55,7 +64,7 @@ def cut_into_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.bincount(tokens[np.repeat(~held_out, lengths)], minlength=len(index))
         return pd.DataFrame([{
             "chunk": number, "doc_ids": [d for d, _, _ in docs], "held_out": held_out, "lengths": lengths,
-            "tokens": tokens.tobytes(), "words": list(map(word_hash, index)), "counts": counts}])
+            "tokens": packed(tokens), "words": list(map(word_hash, index)), "counts": counts}])
 
     for batch in batches:
         for doc_id, missing, held, text in zip(batch.doc_id, batch.doc_id.isna(), batch.held_out, batch.text):
@@ -124,7 +133,7 @@ def count_bigrams(chunks: DataFrame, words: np.ndarray) -> np.ndarray:
             for c in batch.itertuples():
                 place = np.minimum(np.searchsorted(words, c.words), size - 2)
                 place = np.where(words[place] == c.words, place, size - 1)
-                tokens = place[np.frombuffer(c.tokens, np.int32)]
+                tokens = place[unpacked(c.tokens)]
                 trained = np.repeat(~c.held_out.astype(bool), c.lengths)
                 total += np.bincount((np.roll(tokens, 1) * size + tokens)[trained], minlength=size * size)
         pairs = np.flatnonzero(total)
@@ -141,7 +150,7 @@ def class_arrays(chunk: pa.Table, classed: pa.Table) -> tuple[np.ndarray, np.nda
     slots = classed.column("slot").to_numpy()
     classes[slots], chosen[slots] = classed.column("class").to_numpy(), True
     held_out, lengths, tokens = (chunk.column(name)[0].as_py() for name in ("held_out", "lengths", "tokens"))
-    tokens = np.frombuffer(tokens, np.int32).astype(np.int64)
+    tokens = unpacked(tokens).astype(np.int64)
     trained = np.repeat(~np.array(held_out), lengths)
     return words, classes, chosen, np.roll(tokens, 1)[trained], tokens[trained]
 
@@ -265,7 +274,7 @@ def score_texts(documents: DataFrame, folder: str) -> DataFrame:
     """
     spark = documents.sparkSession
     (documents.select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
-     .mapInPandas(cut_into_chunks, CHUNK_SCHEMA).write.parquet(f"{folder}/chunks"))
+     .mapInPandas(cut_into_chunks, CHUNK_SCHEMA).write.parquet(f"{folder}/chunks", compression="zstd"))
     chunks = spark.read.parquet(f"{folder}/chunks")
     in_chunks = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("slot", "w")).select(
         "chunk", "slot", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
@@ -342,7 +351,7 @@ class ClassModel:
         classes[totals.slot] = totals["class"].fillna(self.rest)
         base = np.log10((counts + 1) / (self.tokens + self.vocabulary + 1))
         within = np.log10((counts + (classes == self.rest)) / self.sizes[classes])
-        tokens = np.frombuffer(chunk.tokens, np.int32)
+        tokens = unpacked(chunk.tokens)
         firsts = np.cumsum(chunk.lengths) - chunk.lengths
         follows = classes[tokens]
         # every text ends with the end token, so the one before a text is an end as well
