@@ -19,22 +19,26 @@ MIN_LANGUAGE_SCORE = 0.5
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is mostly in one of the languages that the corpus is labelled with."""
     model = language.learn(docs, f"{run_folder(spark, 'known_language')}/grams")
-    found = docs.withColumn("found", language.predict(docs.text, model))
-    return found.where((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    found = docs.select(F.struct("*").alias("row"), language.predict(docs.text, model).alias("found"))
+    return found.where((F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     table = f"{run_folder(spark, 'good_quality')}/measured"
-    docs.withColumn("quality", quality.measure(docs.text, tokenizer(PIECE_BPE))).write.parquet(table)
-    return quality.judge(spark.read.parquet(table)).where("kept").select(docs.columns)
+    (docs.select(F.struct("*").alias("row"), "lang", quality.measure(docs.text, tokenizer(PIECE_BPE)).alias("quality"))
+     .write.parquet(table))
+    return quality.judge(spark.read.parquet(table)).where("kept").select("row.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without recurring lines; those that had no other lines go."""
-    cleaned = lines.drop_recurring_lines(docs, run_folder(spark, "without_boilerplate"))
+    """Documents without recurring lines; those that had no other lines go. ``n_chars`` follows the text, if there is one."""
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")])
+    cleaned = lines.drop_recurring_lines(docs.select("doc_id", "text", others.alias("row")), run_folder(spark, "without_boilerplate"))
+    size = F.char_length("text")
     return (cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+            .select(*[c if c in ("doc_id", "text") else size.cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
+                      else F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
