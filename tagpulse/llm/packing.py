@@ -4,7 +4,7 @@ Only the histogram of piece lengths decides how to pack, so a few thousand numbe
 one place however large the corpus is. A configuration is a set of lengths that fill a sequence.
 Multiplicative weights solve the linear program over all configurations: every round, a knapsack
 dynamic program finds the best one at the current prices, and lengths get cheaper as they are
-covered. What is left after rounding down is packed by best fit. The pieces then take their places
+covered. What is left after rounding is packed by best fit. The pieces then take their places
 by a join on their number among the pieces of equal length.
 """
 
@@ -25,7 +25,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tagpulse.llm.words import library_encoder, pack
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PRICE_DECAY = 0.1
+KNAPSACKS = 2048  # rounds of the linear program at most; the fewer the lengths, the smaller the steps
+MAX_LAG = 0.3
 LONG_BONUS = 0.05  # of full sequences, those with long pieces go first: short ones fit in later
 
 
@@ -71,27 +72,51 @@ def best_configuration(prices: np.ndarray) -> Counter:
     return found
 
 
-def solve(histogram: dict[int, int], capacity: int) -> list[tuple[int, Counter]]:
-    """Configurations and how often each is used, covering ``histogram`` exactly."""
+def fractional_solution(histogram: dict[int, int], capacity: int) -> list[tuple[float, Counter]]:
+    """Configurations and how often each is used, in fractions, covering ``histogram`` nearly evenly.
+
+    Every round takes a small step with the configuration that is best at the current prices. A length
+    that lags behind the others gets dearer. The steps taken with a configuration add up.
+    """
     counts = np.zeros(capacity + 1)
     for length, count in histogram.items():
         counts[length] = count
-    covered = np.where(counts > 0, 0.0, 1.0)
+    needed, covered = counts > 0, np.zeros(capacity + 1)
     lengths = np.arange(capacity + 1) / capacity
-    configurations = []
-    for _ in histogram:
-        prices = np.where(covered < 1 - 1e-9, lengths * (1 + LONG_BONUS * lengths) * np.exp(-PRICE_DECAY * covered), 0)
-        chosen = best_configuration(prices)
+    step = min(1.0, 2 * len(histogram) / KNAPSACKS)
+    used: Counter = Counter()
+    for _ in range(KNAPSACKS):
+        missing = needed & (covered < 1 - 1e-9)
+        if not missing.any():
+            break
+        lag = np.clip(covered[needed].mean() - covered, -MAX_LAG, MAX_LAG)
+        chosen = best_configuration(np.where(missing, lengths * (1 + LONG_BONUS * lengths) * np.exp(lag), 0))
         if not chosen:
             break
-        times = min(counts[x] * (1 - covered[x]) / n for x, n in chosen.items())
+        times = min(min(step, 1 - covered[x]) * counts[x] / n for x, n in chosen.items())
         for x, n in chosen.items():
             covered[x] += times * n / counts[x]
-        configurations.append((int(times + 1e-6), chosen))
-    left = Counter(histogram)
-    for times, chosen in configurations:
-        left.subtract({x: times * n for x, n in chosen.items()})
-    return [c for c in configurations if c[0]] + best_fit(left, capacity)
+        used[tuple(sorted(chosen.items()))] += times
+    return [(times, Counter(dict(chosen))) for chosen, times in used.items()]
+
+
+def solve(histogram: dict[int, int], capacity: int) -> list[tuple[int, Counter]]:
+    """Configurations and how often each is used, covering ``histogram`` exactly.
+
+    The fractional solution is rounded down, then up where lengths are left for it, most used
+    configurations first, and the rest is packed by best fit. If best fit alone does better, it is taken.
+    """
+    left, found = Counter(histogram), []
+    fractional = fractional_solution(histogram, capacity)
+    for times, chosen in sorted(fractional, key=lambda c: c[0], reverse=True):
+        found.append([int(times), chosen])
+        left.subtract({x: int(times) * n for x, n in chosen.items()})
+    for entry in found:
+        if all(left[x] >= n for x, n in entry[1].items()):
+            entry[0] += 1
+            left.subtract(entry[1])
+    packed = [(times, chosen) for times, chosen in found if times] + best_fit(left, capacity)
+    return min(packed, best_fit(histogram, capacity), key=lambda c: sum(times for times, _ in c))
 
 
 def best_fit(histogram: dict[int, int], capacity: int) -> list[tuple[int, Counter]]:

@@ -22,6 +22,22 @@ def test_configurations_cover_the_histogram_in_few_sequences(seed):
     assert sum(t for t, _ in found) <= 1.02 * sum(lengths) / 300 + 1
 
 
+@pytest.mark.parametrize("triples", [[(60, 22, 18), (30, 36, 34), (10, 47, 43)], [(51, 26, 23), (44, 33, 23), (57, 31, 12), (38, 35, 27)]])
+def test_full_sequences_are_found_where_best_fit_misses_them(triples):
+    histogram = Counter({x: 0 for t in triples for x in t})
+    for triple in triples:
+        histogram.update(dict.fromkeys(triple, 100))
+    assert sum(t for t, _ in packing.best_fit(histogram, 100)) > 100 * len(triples)
+    assert sum(t for t, _ in packing.solve(histogram, 100)) == 100 * len(triples)
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_never_more_sequences_than_best_fit(seed):
+    rng = random.Random(seed)
+    histogram = Counter(rng.randint(1, 60) for _ in range(rng.randint(1, 200)))
+    assert sum(t for t, _ in packing.solve(histogram, 60)) <= sum(t for t, _ in packing.best_fit(histogram, 60))
+
+
 def test_best_configuration_fills_the_room():
     prices = [0.0] * 11
     prices[3], prices[4], prices[7] = 3, 4.1, 6.5
