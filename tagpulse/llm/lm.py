@@ -25,7 +25,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 10_000_000
 MIN_COUNT = 5  # a word that occurs less often in training texts gets no class of its own choice
 FIRST_WORDS = 1000
 CLASSES = 40
@@ -296,7 +296,7 @@ def score_texts(documents: DataFrame, folder: str) -> DataFrame:
         if number == ROUNDS:
             model.learn(class_transitions(texts, placed), n_own)
             break
-        neighbours_of_words(texts, placed, n_chunks).write.parquet(f"{folder}/neighbours-{number}")
+        neighbours_of_words(texts, placed, n_chunks).write.parquet(f"{folder}/neighbours-{number}", compression="zstd")
         neighbours = spark.read.parquet(f"{folder}/neighbours-{number}")
         model.learn(transitions_of(neighbours, tokens), n_own)
         exchange_round(neighbours, model).write.parquet(f"{folder}/classes-{number}")

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tagpulse.llm.words import library_encoder, pack
+from tagpulse.llm.words import WordCache, library_encoder, pack
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 KNAPSACKS = 2048  # rounds of the linear program at most; the fewer the lengths, the smaller the steps
@@ -163,15 +163,19 @@ def number_equals(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return nth
 
 
-def pack_texts(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int, folder: str) -> DataFrame:
+def pack_texts(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int, folder: str,
+               keep_words: bool = True) -> DataFrame:
     """The pieces of :func:`token_pieces` without their ids, placed as by :func:`pack_pieces`.
 
-    Pieces are numbered where they are cut, so the ids never leave the task.
+    Pieces are numbered where they are cut, so the ids never leave the task. With ``keep_words``,
+    the ids of words stay in memory for the next task, which is faster; without, other jobs get it.
     """
     def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for pieces in cut_texts(batches, tokenizer_file, end_id, capacity):
             yield pieces.drop(columns="ids").assign(shard=shard, nth=number_equals(pieces.length.to_numpy(), seen))
+        if not keep_words:
+            WordCache.release()
 
     pieces = documents.select("doc_id", "text").mapInPandas(numbered, f"{PIECE_SCHEMA}, shard long, nth long")
     return place_pieces(pieces, capacity, folder)

@@ -9,6 +9,7 @@ all of its documents.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -83,10 +84,12 @@ def measure(text: Column, tokenizer_file: str) -> Column:
     model ``tokenizer_file``, which must exist on all executors.
     """
     @F.pandas_udf(MEASURES)
-    def measured(texts: pd.Series) -> pd.DataFrame:
+    def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokens, is_byte = piece_tokenizer(tokenizer_file)
         names = [field.split()[0] for field in MEASURES.split(",")]
-        return pd.DataFrame([measure_text(t or "", tokens, is_byte) for t in texts], columns=names)
+        for texts in batches:
+            yield pd.DataFrame([measure_text(t or "", tokens, is_byte) for t in texts], columns=names)
+        WordCache.release()  # a worker may idle long after its last task
 
     return measured(text)
 

@@ -104,5 +104,5 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(documents(spark, folder), f"{run_folder(spark, 'packed_documents')}/pieces")
 
 
-def pack_documents(docs: DataFrame, folder: str) -> DataFrame:
-    return packing.pack_texts(docs, tokenizer(WORD_BPE), end_id=0, capacity=SEQUENCE_IDS, folder=folder)
+def pack_documents(docs: DataFrame, folder: str, keep_words: bool = True) -> DataFrame:
+    return packing.pack_texts(docs, tokenizer(WORD_BPE), end_id=0, capacity=SEQUENCE_IDS, folder=folder, keep_words=keep_words)
