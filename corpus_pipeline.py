@@ -50,7 +50,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The places of all documents in training sequences."""
-    return pack_documents(docs, f"{run_folder(spark, 'packed')}/pieces")
+    return pack_documents(docs, f"{run_folder(spark, 'packed')}/pieces", keep_words=False)
 
 
 STAGES = [
