@@ -96,7 +96,6 @@ def learn(labelled: DataFrame, folder: str) -> GramFilter:
     least ``MIN_RATE`` of its text, which bounds what the driver receives.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        WordCache.release()
         held: dict[str, list[np.ndarray]] = {}
         size = 0
 
@@ -113,6 +112,7 @@ def learn(labelled: DataFrame, folder: str) -> GramFilter:
                     yield from map(counted, list(held))
                     size = 0
         yield from map(counted, list(held))
+        WordCache.release()
 
     (labelled.select("lang", "text").dropna().mapInPandas(count, "lang string, gram long, n long")
      .groupBy("lang", "gram").agg(F.sum("n").alias("n")).write.parquet(folder))
@@ -130,7 +130,9 @@ def predict(text: Column, model: GramFilter) -> Column:
     by name.
     """
     @F.pandas_udf("lang_pred string, score double")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(t or "") for t in texts], columns=["lang_pred", "score"])
+    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([model.predict(t or "") for t in texts], columns=["lang_pred", "score"])
+        WordCache.release()
 
     return predicted(text)

@@ -17,6 +17,8 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tagpulse.llm.words import WordCache
+
 LEADING = 2
 STRETCHES = 3
 MIN_TOKENS = 3
@@ -77,6 +79,7 @@ def leaf_templates(documents: DataFrame, lines: DataFrame, folder: str, min_docu
                 rows += [(doc_id, number, leaf_of(tokens), word_hashes(tokens)) for line in set(text.split("\n"))
                          if (number := line_hash(line)) in wanted and (tokens := line.split())]
             yield pd.DataFrame(rows, columns=["doc_id", "line", "leaf", "tokens"])
+        WordCache.release()
 
     # most lines are alone in their leaf, so few are read again
     shared = lines.where("leaf is not null").groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
@@ -112,6 +115,7 @@ def recurring_lines(documents: DataFrame, folder: str, min_documents: int = 3) -
                     for line in set(text.split("\n")) if (found := templates(line))]
             out = pd.DataFrame(rows, columns=["doc_id", "line", "templates", "leaf"], dtype=object)  # floats would round leaves
             yield out.astype({"doc_id": "int64", "line": "int64", "leaf": "Int64"})
+        WordCache.release()
 
     (documents.select("doc_id", "text").dropna().mapInPandas(parse, "doc_id long, line long, templates array<long>, leaf long")
      .write.parquet(f"{folder}/lines"))
@@ -127,14 +131,16 @@ def recurring_lines(documents: DataFrame, folder: str, min_documents: int = 3) -
 def without_lines(text: Column, lines: Column) -> Column:
     """``text`` without the lines whose hashes are in ``lines``; unchanged if that is null."""
     @F.pandas_udf("string")
-    def cleaned(texts: pd.Series, hashes: pd.Series) -> pd.Series:
-        out = []
-        for text, lost in zip(texts, hashes):
-            if text is not None and lost is not None:
-                gone = set(lost)
-                text = "\n".join([line for line in text.split("\n") if line_hash(line) not in gone])
-            out.append(text)
-        return pd.Series(out, dtype=object)
+    def cleaned(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, hashes in batches:
+            out = []
+            for text, lost in zip(texts, hashes):
+                if text is not None and lost is not None:
+                    gone = set(lost)
+                    text = "\n".join([line for line in text.split("\n") if line_hash(line) not in gone])
+                out.append(text)
+            yield pd.Series(out, dtype=object)
+        WordCache.release()
 
     return cleaned(text, lines)
 

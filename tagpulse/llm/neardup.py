@@ -108,13 +108,13 @@ def near_duplicates(documents: DataFrame, folder: str, words: int = 5, percent:
     spark = documents.sparkSession
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        WordCache.release()
         for batch in batches:
             found = [shingle_set(t or "", words) for t in batch.text]
             yield pd.DataFrame({
                 "doc_id": batch.doc_id.astype("Int64"), "n_shingles": [len(s) for s in found],
                 "node": [xxhash.xxh3_128_digest(s.tobytes()) for s in found],
                 "bands": [band_hashes(s) if len(s) else None for s in found]})
+        WordCache.release()
 
     texts = documents.select("doc_id", "text")
     texts.mapInPandas(sets, SETS_SCHEMA).write.parquet(f"{folder}/sets")
@@ -162,6 +162,7 @@ def compare_in_cells(texts: DataFrame, filled: DataFrame, groups: DataFrame, wor
             right = [xxhash.xxh3_128_digest(s.tobytes()) == node for s, node in zip(found, batch.node)]
             yield pd.DataFrame({"node": batch.node, "cells": batch.cells,
                                 "shingles": [s.tobytes() for s in found]})[right]
+        WordCache.release()
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.drop_duplicates("node")

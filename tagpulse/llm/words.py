@@ -7,6 +7,7 @@ up. Texts for which cutting at blanks could change the ids go to the tokenizer a
 
 from __future__ import annotations
 
+import ctypes
 import re
 import struct
 import unicodedata
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 CACHED_CHARS = 5_000_000
 CHARS_AT_ONCE = 500_000  # of texts whose new words are encoded together
@@ -47,9 +49,15 @@ class WordCache:
 
     @classmethod
     def release(cls) -> None:
-        """Empty the cache in use, for a task that needs the worker's memory for other things."""
+        """Empty the cache in use and hand free memory back to the system, at the end of a task.
+
+        A worker process may idle for long beside those of other stages.
+        """
         if cls.in_use:
             cls.in_use.clear()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the GNU C library
+            trim(0)
 
     def clear(self) -> None:
         self.known: dict[str, bytes] = {"": b""}
@@ -58,7 +66,8 @@ class WordCache:
     def ids(self, *texts: list[str]) -> list[bytes]:
         """The ids of each of some texts, given by their words."""
         if WordCache.in_use is not self:
-            WordCache.release()
+            if WordCache.in_use:
+                WordCache.in_use.clear()
             WordCache.in_use = self
         if self.chars > CACHED_CHARS:
             self.clear()
