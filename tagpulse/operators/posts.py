@@ -105,12 +105,12 @@ def record_outcome(records: DataFrame, fields=("hashtags",)) -> DataFrame:
     return decoded.select(*keep, reason.alias("reason"), *fields)
 
 
-def quarantine_bad_messages(records: DataFrame) -> DataFrame:
-    """Records that cannot become a timed post, with the reason and raw bytes."""
+def quarantine_bad_messages(records: DataFrame, keep=()) -> DataFrame:
+    """Records that cannot become a timed post, with the reason, raw bytes and the columns in ``keep``."""
     bad = (record_outcome(records)
            .where(F.col("reason").isNotNull())
            .select("msg_partition", "msg_offset", "broker_ts", "reason",
-                   F.col("msg_value").alias("raw_value")))
+                   F.col("msg_value").alias("raw_value"), *keep))
     return distinct_records(bad)
 
 

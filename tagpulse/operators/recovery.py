@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tagpulse.functions.codec import parse_event_time
-from tagpulse.operators.posts import BAD_TIME, decode_posts
+from tagpulse.operators.posts import BAD_TIME, RECORD_KEY, decode_posts
 
 # What a time must look like, and the pattern that reads it. Both are UTC.
 KNOWN_FORMATS = (
@@ -22,5 +22,5 @@ def repaired_time(text: Column) -> Column:
 def repaired_posts(quarantine: DataFrame) -> DataFrame:
     """The quarantined records that only lacked a readable time, as posts; other fields stay as decoded."""
     bad = quarantine.where(F.col("reason") == BAD_TIME).withColumnRenamed("raw_value", "msg_value")
-    posts = decode_posts(bad).withColumn("event_time", repaired_time(F.col("timestamp")))
+    posts = decode_posts(bad, keep=(*RECORD_KEY, "broker_ts", "msg_key")).withColumn("event_time", repaired_time(F.col("timestamp")))
     return posts.where(F.col("event_time").isNotNull())

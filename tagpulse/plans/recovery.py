@@ -6,7 +6,7 @@ quarantine is by day of arrival, the others by event time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -17,7 +17,7 @@ from tagpulse.operators import windows as W
 from tagpulse.operators.recovery import repaired_posts
 from tagpulse.plans.posts import topic_records
 from tagpulse.session import checkpoint_root, run_folder
-from tagpulse.sources.store import commit_parts, read_parts
+from tagpulse.sources.store import commit_parts, current_folders, read_parts, remove_folder
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,7 @@ class PostTables:
 
     spark: SparkSession
     root: str
+    made: set[str] = field(default_factory=set, compare=False)  # folders that this object has written
 
     def _read(self, name: str, schema, days: list | None = None) -> DataFrame:
         return read_parts(self.spark, f"{self.root}/{name}", schema, "day", days)
@@ -44,11 +45,18 @@ class PostTables:
 
     def write(self, name: str, rows: DataFrame, time: str, replaces: list | None = None) -> None:
         """Commit ``rows`` to a table by the day of ``time``; see ``commit_parts`` for ``replaces``."""
-        commit_parts(rows.withColumn("day", utc_day(F.col(time))), f"{self.root}/{name}", "day", replaces)
-
-    def recount(self, days: list) -> None:
-        """Replace counts and summaries of ``days`` by those of their stored posts."""
-        posts = self.posts(days).select("event_time", "hashtags")
+        self.made.update(commit_parts(rows.withColumn("day", utc_day(F.col(time))), f"{self.root}/{name}", "day", replaces))
+
+    def remove_replaced(self) -> None:
+        """Remove the folders that this object has written and that no table holds any more."""
+        current = {f for name in ("posts", "quarantine", "counts", "summaries") for f in current_folders(self.spark, f"{self.root}/{name}")}
+        for folder in self.made - current:
+            remove_folder(self.spark, folder)
+            self.made.remove(folder)
+
+    def recount(self, days: list, posts: DataFrame | None = None) -> None:
+        """Replace counts and summaries of ``days`` by those of ``posts``, else of their stored posts."""
+        posts = (self.posts(days) if posts is None else posts).select("event_time", "hashtags")
         self.write("counts", W.hashtag_window_counts(posts), "window_start", days)
         self.write("summaries", W.window_summary(posts), "window_start", days)
 
@@ -60,8 +68,8 @@ def days_of(rows: DataFrame, time: str) -> list:
 def create_post_tables(records: DataFrame, root: str) -> PostTables:
     """The four tables of the topic records, below ``root``."""
     tables = PostTables(records.sparkSession, root)
-    tables.write("posts", P.timed_posts(records, schemas.POST_FIELDS, keep=("msg_partition", "msg_offset", "broker_ts")), "event_time", [])
-    tables.write("quarantine", P.quarantine_bad_messages(records), "broker_ts", [])
+    tables.write("posts", P.timed_posts(records, schemas.POST_FIELDS, keep=(*P.RECORD_KEY, "broker_ts", "msg_key")), "event_time", [])
+    tables.write("quarantine", P.quarantine_bad_messages(records, keep=("msg_key",)), "broker_ts", [])
     tables.recount(days_of(tables.posts(), "event_time"))
     return tables
 

@@ -56,8 +56,8 @@ SEEN_SCHEMA = "first_offset bigint, last_offset bigint, batch_id bigint, block s
 POSTS_SCHEMA = """msg_partition int, msg_offset bigint, broker_ts timestamp, user_id string,
     timestamp string, content string, hashtags array<string>, location string, likes int,
     retweets int, event_time timestamp, event_day date, batch_id bigint"""
-STORED_POST_SCHEMA = POSTS_SCHEMA.partition(", event_day")[0]
-QUARANTINE_SCHEMA = "msg_partition int, msg_offset bigint, broker_ts timestamp, reason string, raw_value binary"
+STORED_POST_SCHEMA = POSTS_SCHEMA.partition(", event_day")[0] + ", msg_key binary"
+QUARANTINE_SCHEMA = "msg_partition int, msg_offset bigint, broker_ts timestamp, reason string, raw_value binary, msg_key binary"
 COUNT_DELTA_SCHEMA = """window_start timestamp, window_end timestamp, hashtag string, count bigint,
     processed_at timestamp, window_day date, batch_id bigint"""
 POST_DELTA_SCHEMA = "window_start timestamp, total_tweets bigint, window_day date, batch_id bigint"

@@ -50,14 +50,14 @@ def _part(column: str, value) -> str:
     return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
 
-def commit_parts(df: DataFrame, path: str, column: str, replaces: list | None = None) -> None:
+def commit_parts(df: DataFrame, path: str, column: str, replaces: list | None = None) -> list[str]:
     """Write ``df`` to the table at ``path``, in parts by ``column``, as one commit.
 
     The parts in ``df`` and those named in ``replaces`` are replaced; without ``replaces``, rows are
     added to their parts instead. Rows go to a new folder, and a small file that lists the folders of
     all parts makes them current. So a write that fails or is cut off changes nothing, also on object
     stores, and ``df`` may read the table itself. Other parts and earlier commits keep their files.
-    One writer per table at a time.
+    One writer per table at a time. Returned are the folders written, one per part.
     """
     spark, folder = df.sparkSession, f"rows-{uuid.uuid4().hex[:12]}"
     df.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(f"{path}/{folder}")
@@ -73,6 +73,18 @@ def commit_parts(df: DataFrame, path: str, column: str, replaces: list | None =
         out.write(json.dumps(parts).encode())
     finally:
         out.close()
+    return [f"{path}/{folder}/{part}" for part in found]
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the current rows of a table written by :func:`commit_parts`."""
+    return [f"{path}/{folder}/{part}" for part, folders in _committed_parts(spark, path)[1].items() for folder in folders]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def read_parts(spark: SparkSession, path: str, schema: StructType | str, column: str | None = None,
