@@ -20,7 +20,8 @@ def _normal_form(tag: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def _normal_form_udf(tags: pd.Series) -> pd.Series:
-    return tags.map({tag: _normal_form(tag) for tag in tags.dropna().unique()})
+    known = {tag: _normal_form(tag) for tag in tags.dropna().unique()}
+    return pd.Series([known.get(tag) for tag in tags], dtype=object)
 
 
 # What Python's strip() removes from ASCII text.

@@ -47,6 +47,13 @@ def encode_count_messages(counts: DataFrame, batch: Column | None = None) -> Dat
                          value.alias("value"))
 
 
+def encode_alert_messages(alerts: DataFrame) -> DataFrame:
+    """Trend alerts as messages keyed by the JSON array [window_start, normalized_tag]."""
+    ws = time_text(F.col("window_start"))
+    value = to_json_object(ws.alias("window_start"), "normalized_tag", "rank", "accounts", "baseline", "rise")
+    return alerts.select(F.to_json(F.array(ws, F.col("normalized_tag"))).alias("key"), value.alias("value"))
+
+
 def encode_summary_messages(summaries: DataFrame) -> DataFrame:
     """Window summaries as messages keyed by the window_start text."""
     ws, we = time_text(F.col("window_start")), time_text(F.col("window_end"))

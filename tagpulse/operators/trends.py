@@ -127,15 +127,17 @@ def tag_accounts(posts: DataFrame, *place: Column) -> DataFrame:
     return uses.distinct().groupBy(*names, "normalized_tag").agg(F.count(F.lit(1)).alias("accounts"))
 
 
-def trend_scores(posts: DataFrame) -> DataFrame:
-    """Accounts of each tag and window, and ``score``: 96 times the rise above the last 96 windows.
+def window_number(window: Column) -> Column:
+    return F.floor(F.unix_seconds(window) / 900)
+
+
+def trend_scores(counted: DataFrame) -> DataFrame:
+    """``counted``, the accounts of each tag and window, with ``score``: 96 times the rise above the last 96 windows.
 
     A window without the tag counts as 0 in the baseline. The sum runs over a range of window
     numbers, so absent windows need no rows. Whole numbers keep the comparison of rises exact.
     """
-    counted = tag_accounts(posts, window_start(F.col("event_time"))).withColumnRenamed("_place0", "window_start")
-    number = F.floor(F.unix_seconds("window_start") / 900)
-    before = Window.partitionBy("normalized_tag").orderBy(number).rangeBetween(-BASELINE_WINDOWS, -1)
+    before = Window.partitionBy("normalized_tag").orderBy(window_number(F.col("window_start"))).rangeBetween(-BASELINE_WINDOWS, -1)
     earlier = F.coalesce(F.sum("accounts").over(before), F.lit(0))
     return (counted.withColumn("earlier", earlier)
             .withColumn("score", BASELINE_WINDOWS * F.col("accounts") - F.col("earlier")))
@@ -154,11 +156,23 @@ def trending_tags(posts: DataFrame) -> DataFrame:
     ``posts`` have event_time, user_id and hashtags. Accounts count once per window, so a busy one
     makes no trend.
     """
-    return leading_rises(trend_scores(posts), ["window_start"]).select(
+    return trend_board(tag_accounts(posts, window_start(F.col("event_time"))).withColumnRenamed("_place0", "window_start"))
+
+
+def trend_board(counted: DataFrame) -> DataFrame:
+    """The board of :func:`trending_tags` from ``window_start, normalized_tag, accounts``."""
+    return leading_rises(trend_scores(counted), ["window_start"]).select(
         "window_start", "rank", "normalized_tag", "accounts",
         (F.col("earlier") / BASELINE_WINDOWS).alias("baseline"), (F.col("score") / BASELINE_WINDOWS).alias("rise"))
 
 
+def board_entries(board: DataFrame) -> DataFrame:
+    """The rows of a trend board whose tags were on the board of none of the 96 windows before."""
+    before = (Window.partitionBy("normalized_tag").orderBy(window_number(F.col("window_start")))
+              .rangeBetween(-BASELINE_WINDOWS, -1))
+    return board.withColumn("earlier", F.count(F.lit(1)).over(before)).where("earlier = 0").drop("earlier")
+
+
 def local_trends(posts: DataFrame) -> DataFrame:
     """Per day and place, the ten tags used by more accounts than their use everywhere suggests.
 

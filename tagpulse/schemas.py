@@ -64,6 +64,9 @@ POST_DELTA_SCHEMA = "window_start timestamp, total_tweets bigint, window_day dat
 WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, count bigint"
 SUMMARY_BY_DAY_SCHEMA = """window_start timestamp, window_end timestamp, total_tweets bigint,
     unique_hashtags bigint, most_popular_hashtag string, window_day date"""
+TAG_ACCOUNTS_SCHEMA = "window_start timestamp, normalized_tag string, accounts bigint, window_day date, batch_id bigint"
+ALERT_SCHEMA = """window_start timestamp, normalized_tag string, rank int, accounts bigint, baseline double,
+    rise double, batch_id bigint"""
 MESSAGE_SCHEMA = "key string, value string, batch_id bigint"
 DROP_SCHEMA = "records_read bigint, dropped_posts bigint, batch_id bigint"
 

@@ -281,13 +281,13 @@ def start_as_written(records: DataFrame, tables: StreamTables, trigger: dict | N
 
 # ---------------------------------------------------------------- stateful mode
 
-def stateful_posts(records: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW) -> DataFrame:
+def stateful_posts(records: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW, fields=("hashtags",)) -> DataFrame:
     """Distinct timed posts of a record stream with their ``window``, under an event-time watermark.
 
     The window is part of a record's key, so state lasts until the watermark closes the window,
     and only posts whose window is closed are dropped (and counted in the progress).
     """
-    return (P.timed_posts(records, dedupe=False)
+    return (P.timed_posts(records, fields, dedupe=False)
             .withWatermark("event_time", delay)
             .withColumn("window", F.window("event_time", size))
             .dropDuplicates([*P.RECORD_KEY, "window"]))
