@@ -5,9 +5,10 @@ so half as many permutations are evaluated. Documents that agree in a band of th
 are compared. The work on copies is kept linear:
 
 * documents with equal sets are one node, however many they are;
-* the documents of a band lead to one of them, and components of these links are candidate groups;
-* groups are compared in cells of bounded size, by an index of shingles. A larger group is cut
-  into blocks, and each pair of blocks is a cell, so that no link is lost;
+* documents that share a band are compared with the first of them, in cells of bounded size, by an
+  index of shingles. Nearly all copies are joined by that, however many there are;
+* where a band is too large for one cell and not all joined, its documents outside the largest
+  component so far are compared with all others of the band, so that no link is lost;
 * a cell returns only the links that join its documents, not all pairs.
 """
 
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tagpulse.llm.components import connected_components
 from tagpulse.llm.words import WordCache
@@ -26,11 +27,13 @@ from tagpulse.llm.words import WordCache
 BANDS = 32
 BAND_VALUES = 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
-BLOCK = 512
+CELL = 512  # documents compared at once; a long one counts as several
+COUNTED_AS_ONE = 2000  # shingles
+PLACES = 1_000_000  # of common shingles looked at together
 _RANDOM = np.random.RandomState(20_11)
 MULTIPLIERS = (_RANDOM.randint(0, 2**31, PERMUTATIONS, np.int64) * 2 + 1).astype(np.uint32)
 BAND_KEYS = _RANDOM.randint(0, 2**62, (BANDS, BAND_VALUES), np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-SETS_SCHEMA = "doc_id long, n_shingles long, node binary, bands array<long>"
+SETS_SCHEMA = "doc_id long, n_shingles long, node binary, bands array<long>, text string"
 
 
 def shingle_set(text: str, size: int) -> np.ndarray:
@@ -81,12 +84,13 @@ def joining_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
         own = ids[at:at + size]
         at += size
         own = own[counts[own] > 1]
-        lengths = counts[own]
-        ends = np.cumsum(lengths)
         if not len(own):
             continue
-        places = np.arange(ends[-1]) + np.repeat(firsts[own] - ends + lengths, lengths)
-        common = np.bincount(holders[places], minlength=len(sets))
+        ends, common = np.cumsum(counts[own]), np.zeros(len(sets), np.int64)
+        for part in np.split(own, np.searchsorted(ends, np.arange(PLACES, ends[-1], PLACES))):
+            lengths = counts[part]
+            places = np.arange(lengths.sum()) + np.repeat(firsts[part] - np.cumsum(lengths) + lengths, lengths)
+            common += np.bincount(holders[places], minlength=len(sets))
         linked = np.flatnonzero(100 * common >= percent * (size + sizes - common))
         others, examples = np.unique(component[linked], return_index=True)
         for other, example in zip(others, linked[examples]):
@@ -113,23 +117,22 @@ def near_duplicates(documents: DataFrame, folder: str, words: int = 5, percent:
             yield pd.DataFrame({
                 "doc_id": batch.doc_id.astype("Int64"), "n_shingles": [len(s) for s in found],
                 "node": [xxhash.xxh3_128_digest(s.tobytes()) for s in found],
-                "bands": [band_hashes(s) if len(s) else None for s in found]})
+                "bands": [band_hashes(s) if len(s) else None for s in found],
+                # texts are looked up by id later, so those without one are kept here
+                "text": batch.text.where(batch.doc_id.isna(), None)})
         WordCache.release()
 
     texts = documents.select("doc_id", "text")
     texts.mapInPandas(sets, SETS_SCHEMA).write.parquet(f"{folder}/sets")
     signed = spark.read.parquet(f"{folder}/sets")
     filled = signed.where("n_shingles > 0")
-    nodes = filled.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
-    in_bands = nodes.select("node", F.posexplode("bands").alias("band", "value"))
-    tops = (in_bands.groupBy("band", "value").agg(F.min("node").alias("top"), F.count("*").alias("n"))
-            .where("n > 1").drop("n"))
-    candidates = (in_bands.join(tops, ["band", "value"]).where("node != top")
-                  .select(F.col("node").alias("a"), F.col("top").alias("b")))
-    groups = connected_components(candidates, f"{folder}/candidates")
-
-    compare_in_cells(texts, filled, groups, words, percent).write.parquet(f"{folder}/links")
-    linked = connected_components(spark.read.parquet(f"{folder}/links"), f"{folder}/components")
+    share_bands(filled).write.parquet(f"{folder}/bands")
+    in_bands = spark.read.parquet(f"{folder}/bands")
+    around_tops = in_bands.select(F.col("top").alias("group"), "node", "weight", (F.col("node") == F.col("top")).alias("hub")).distinct()
+    compare(texts, filled, cells(around_tops), words, percent).write.parquet(f"{folder}/links/step=0")
+    joined = connected_components(spark.read.parquet(f"{folder}/links/step=0"), f"{folder}/joined")
+    compare(texts, filled, cells(not_joined(in_bands, around_tops, joined)), words, percent).write.parquet(f"{folder}/links/step=1")
+    linked = connected_components(spark.read.parquet(f"{folder}/links").select("a", "b"), f"{folder}/components")
     firsts = filled.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(linked, "node", "left")
     component = F.coalesce("component", "node").alias("component")
     smallest = (firsts.groupBy(component).agg(F.min("first_id").alias("component_id")))
@@ -140,21 +143,60 @@ def near_duplicates(documents: DataFrame, folder: str, words: int = 5, percent:
                          F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def compare_in_cells(texts: DataFrame, filled: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` that join the nodes of each candidate group."""
-    group_sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    total = groups.count()
-    # small groups share cells of about BLOCK nodes; a large one has a cell for each pair of its blocks
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    shared = F.pmod(F.xxhash64("component"), F.lit(total // BLOCK + 1))
-    cells = F.when(F.col("blocks") == 1, F.array(F.concat_ws("-", F.lit("shared"), shared))).otherwise(
-        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.concat_ws(
-            "-", F.hex("component"), F.least("own", other), F.greatest("own", other))))
-    members = (groups.join(group_sizes, "component").withColumn("blocks", blocks).withColumn("own", own)
-               .select("node", cells.alias("cells")))
-    firsts = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+def share_bands(filled: DataFrame) -> DataFrame:
+    """``band, top, node, weight``: the nodes of each band value that several have, and the smallest of them.
 
+    Values that the same nodes have count as one ``band``.
+    """
+    weight = (1 + F.col("n_shingles") / COUNTED_AS_ONE).cast("long")
+    nodes = filled.groupBy("node").agg(F.first("bands").alias("bands"), F.max(weight).alias("weight"))
+    values = nodes.select("node", "weight", F.posexplode("bands").alias("number", "value"))
+    shared = (values.groupBy("number", "value")
+              .agg(F.min("node").alias("top"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("nodes")).where("n > 1")
+              .select("number", "value", "top", F.xxhash64("top", "n", "nodes").alias("band")))
+    return values.join(shared, ["number", "value"]).select("band", "top", "node", "weight").distinct()
+
+
+def not_joined(in_bands: DataFrame, around_tops: DataFrame, joined: DataFrame) -> DataFrame:
+    """``group, node, weight, hub``: bands of several components that no cell has held as a whole.
+
+    Hubs are the nodes outside the band's largest component.
+    """
+    large = around_tops.groupBy("group").agg(F.sum("weight").alias("size")).where(F.col("size") > CELL)
+    members = (in_bands.join(large.select(F.col("group").alias("top")), "top", "left_semi").join(joined, "node", "left")
+               .select("band", "node", "weight", F.coalesce("component", "node").alias("component")))
+    parts = members.groupBy("band", "component").agg(F.count("*").alias("n"))
+    open_bands = (parts.groupBy("band").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("parts"))
+                  .where("parts > 1").drop("parts"))
+    return members.join(open_bands, "band").select(
+        F.col("band").alias("group"), "node", "weight", (F.col("component") != F.col("largest")).alias("hub"))
+
+
+def cells(members: DataFrame) -> DataFrame:
+    """``node, cell``: places of about ``CELL`` nodes in which each hub meets all members of its group.
+
+    ``members`` are ``group, node, weight, hub``. Small groups share cells and meet as a whole.
+    """
+    sizes = members.groupBy("group").agg(F.sum("weight").alias("size"), F.sum(F.when(F.col("hub"), F.col("weight")).otherwise(0)).alias("hubs"))
+    shared = F.pmod(F.xxhash64("group"), F.lit((members.agg(F.sum("weight")).first()[0] or 0) // CELL + 1))
+
+    def parts(size: str) -> Column:
+        return F.ceil(F.col(size) / CELL).cast("int")
+
+    def numbers(size: str) -> Column:
+        return F.sequence(F.lit(0), F.greatest(parts(size), F.lit(1)) - 1)
+
+    def own(size: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.greatest(parts(size), F.lit(1))).cast("int")
+
+    as_member = F.transform(numbers("hubs"), lambda hubs: F.xxhash64("group", hubs, own("size")))
+    as_hub = F.transform(numbers("size"), lambda part: F.xxhash64("group", own("hubs"), part))
+    places = F.when(F.col("size") <= CELL, F.array(shared)).when(F.col("hub"), F.concat(as_member, as_hub)).otherwise(as_member)
+    return members.join(sizes, "group").select("node", F.explode(places).alias("cell")).distinct()
+
+
+def compare(texts: DataFrame, filled: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that join the nodes of each cell; ``places`` are ``node, cell``."""
     def resets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingle_set(t or "", words) for t in batch.text]
@@ -170,7 +212,9 @@ def compare_in_cells(texts: DataFrame, filled: DataFrame, groups: DataFrame, wor
         names = cell.node.to_numpy()
         return pd.DataFrame([(names[a], names[b]) for a, b in found], columns=["a", "b"])
 
-    named = members.join(firsts, "node").join(texts, "doc_id").select("node", "cells", "text")
-    return (named.mapInPandas(resets, "node binary, cells array<string>, shingles binary")
+    firsts = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("text", ignorenulls=True).alias("without_id"))
+    named = (places.groupBy("node").agg(F.collect_list("cell").alias("cells")).join(firsts, "node").join(texts, "doc_id", "left")
+             .select("node", "cells", F.when(F.col("doc_id").isNull(), F.col("without_id")).otherwise(F.col("text")).alias("text")))
+    return (named.mapInPandas(resets, "node binary, cells array<long>, shingles binary")
             .select("node", "shingles", F.explode("cells").alias("cell"))
             .groupBy("cell").applyInPandas(link, "a binary, b binary"))

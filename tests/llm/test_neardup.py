@@ -32,9 +32,9 @@ def copies(rng, groups, each, n=120):
     return rows
 
 
-@pytest.mark.parametrize("block", [512, 20])
-def test_components_equal_brute_force(spark, tmp_path, monkeypatch, block):
-    monkeypatch.setattr(neardup, "BLOCK", block)
+@pytest.mark.parametrize("cell", [512, 20])
+def test_components_equal_brute_force(spark, tmp_path, monkeypatch, cell):
+    monkeypatch.setattr(neardup, "CELL", cell)
     rng = random.Random(9)
     texts = copies(rng, 12, 6) + copies(rng, 1, 90) + ["", None, " \n", "One two", "one  TWO", "one two three"] * 2
     ids = rng.sample(range(1000), len(texts))
@@ -44,6 +44,33 @@ def test_components_equal_brute_force(spark, tmp_path, monkeypatch, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(texts)
 
 
+def test_bands_larger_than_a_cell_lose_no_link(spark, tmp_path, monkeypatch):
+    """All texts share a band, but only those of the same family are alike."""
+    monkeypatch.setattr(neardup, "CELL", 8)
+    monkeypatch.setattr(neardup, "band_hashes", lambda shingles: [7])
+    families = [" ".join(f"{family}{i}" for i in range(100)) for family in "vw"]
+    texts = [f"{family} end{i}" for family in families for i in range(30)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = neardup.near_duplicates(frame, f"{tmp_path}/n").collect()
+    assert {r.doc_id: r.component_id for r in got} == brute_force(list(enumerate(texts)), 5, 80)
+    assert {r.component_id for r in got} == {0, 30}
+
+
+def test_links_do_not_depend_on_how_many_places_are_read_at_once(monkeypatch):
+    texts = copies(random.Random(3), 4, 15)
+    sets = [neardup.shingle_set(t, 3) for t in texts]
+    at_once = neardup.joining_links(sets, 80)
+    monkeypatch.setattr(neardup, "PLACES", 50)
+    assert at_once and neardup.joining_links(sets, 80) == at_once
+
+
+def test_near_copies_without_id_are_linked(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(100))
+    frame = spark.createDataFrame([(None, text + " end"), (5, text), (6, "another text")], "doc_id long, text string")
+    got = neardup.near_duplicates(frame, f"{tmp_path}/n").collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in got) == [(0, 5, False), (5, 5, True), (6, 6, True)]
+
+
 def test_missing_and_repeated_ids(spark, tmp_path):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, "g h i j k l"), (4, "m n o"), (None, "alone")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
