@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,27 @@ def test_replayed_batch_changes_nothing(spark, small, tmp_path):
     assert messages.count() == messages.select("key").distinct().count()
 
 
+def test_a_batch_writes_one_file_per_small_partition(spark, small, tmp_path):
+    tables = S.StreamTables(str(tmp_path))
+    S.await_all([S.start_counts(read_topic_stream(spark, f"{small}/post_messages.parquet"), tables),
+                 S.start_ingest(read_topic_stream(spark, f"{small}/post_messages.parquet"), tables)])
+    for path in (tables.counts, tables.post_counts, tables.posts, tables.summaries):
+        folders = [file.parent for file in Path(path).rglob("*.parquet")]
+        assert len(folders) == len(set(folders)) > 1
+
+
+def test_small_cached_results_of_a_batch_have_one_partition(spark, small, tmp_path):
+    found = []
+
+    def body(batch, batch_id):
+        keys = batch.groupBy("msg_partition").count().persist()
+        found.append((keys.count(), keys.rdd.getNumPartitions()))
+        keys.unpersist()
+
+    S.await_all([S.start_batches(read_topic_stream(spark, f"{small}/post_messages.parquet"), S.StreamTables(str(tmp_path)), "keys", body)])
+    assert found and all(keys > 1 and partitions == 1 for keys, partitions in found)
+
+
 @pytest.mark.parametrize("job", [name for name in dir(jobs) if name.startswith("stream_") and name != "stream_topic"]
                          + ["ingest_post_messages"])
 def test_an_empty_topic_gives_no_rows(spark, tmp_path, job):
