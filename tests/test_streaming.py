@@ -90,6 +90,16 @@ def test_a_batch_writes_one_file_per_small_partition(spark, small, tmp_path):
         assert len(folders) == len(set(folders)) > 1
 
 
+def test_a_topic_of_many_files_is_read_in_few_batches(spark, small, tmp_path):
+    files = 2 * jobs.MICRO_BATCHES + 1
+    topic_records(spark, small).repartition(files).write.parquet(f"{tmp_path}/post_messages.parquet")
+    deltas = jobs.stream_incremental_deltas(spark, str(tmp_path))
+    assert 1 < deltas.select("batch_id").distinct().count() <= jobs.MICRO_BATCHES
+    got = deltas.groupBy("window_start", "hashtag").agg(F.sum("count").alias("count"))
+    want = W.hashtag_window_counts(counted_posts(spark, small)).select("window_start", "hashtag", "count")
+    assert normalized(got.collect()) == normalized(want.collect())
+
+
 def test_small_cached_results_of_a_batch_have_one_partition(spark, small, tmp_path):
     found = []
 
