@@ -13,7 +13,7 @@ from tagpulse.operators.messages import encode_alert_messages
 from tagpulse.schemas import TAG_ACCOUNTS_SCHEMA
 from tagpulse.sources.store import create_table, read_partitions, write_partitions
 from tagpulse.sources.topic import write_messages
-from tagpulse.streaming.pipeline import stateful_posts, touched_days
+from tagpulse.streaming.pipeline import coalesce_cached, stateful_posts, touched_days
 
 DAYS_BEFORE = 2  # that an alert looks back on: a day of boards, each with a day of its own as baseline
 
@@ -25,6 +25,7 @@ def alert_batch(root: str):
     from batch to batch, and a replayed batch replaces its own rows.
     """
     def run(closed: DataFrame, batch_id: int) -> None:
+        coalesce_cached(closed)
         counted = (closed.select(F.col("_place0.start").alias("window_start"), "normalized_tag", "accounts")
                    .withColumn("window_day", utc_day(F.col("window_start"))).withColumn("batch_id", F.lit(batch_id))
                    .persist(StorageLevel.MEMORY_AND_DISK))
