@@ -45,7 +45,9 @@ def test_no_posts_give_no_tags(spark, tmp_path):
 
 def test_a_failing_view_ends_the_counting_and_is_raised(spark, tmp_path, monkeypatch):
     records = read_topic_stream(spark, f"{data_dir('sf0.001')}/post_messages.parquet")
-    monkeypatch.setattr(R.P, "decode_posts", lambda posts: posts.select(F.raise_error(F.lit("made to fail")).alias("x")))
+    decode, broken = R.P.decode_posts, F.raise_error(F.lit("made to fail")).alias("x")
+    # only the view decodes without naming fields; the counting goes on as ever
+    monkeypatch.setattr(R.P, "decode_posts", lambda posts, *fields, **keep: decode(posts, *fields, **keep) if fields else posts.select(broken))
     with pytest.raises(Exception, match="made to fail"):
         R.count_stream(records, S.StreamTables(str(tmp_path)), trigger_interval="1 second")
     assert not spark.streams.active
