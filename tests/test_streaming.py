@@ -100,6 +100,16 @@ def test_a_topic_of_many_files_is_read_in_few_batches(spark, small, tmp_path):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
+@pytest.mark.parametrize("job", ["stream_late_drop_report"])
+def test_state_of_a_small_topic_has_one_partition(spark, small, tmp_path, monkeypatch, job):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(jobs, "run_folder", lambda spark, job: str(tmp_path))
+    getattr(jobs, job)(spark, small)
+    operators = list(tmp_path.glob("_checkpoints/*/state/[0-9]*"))
+    assert operators and all(len(list(state.glob("[0-9]*"))) == 1 for state in operators)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_small_cached_results_of_a_batch_have_one_partition(spark, small, tmp_path):
     found = []
 
