@@ -100,7 +100,7 @@ def test_a_topic_of_many_files_is_read_in_few_batches(spark, small, tmp_path):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
-@pytest.mark.parametrize("job", ["stream_late_drop_report"])
+@pytest.mark.parametrize("job", ["stream_stateful_counts", "stream_late_drop_report", "stream_stateful_window_summaries", "stream_trend_alerts"])
 def test_state_of_a_small_topic_has_one_partition(spark, small, tmp_path, monkeypatch, job):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     monkeypatch.setattr(jobs, "run_folder", lambda spark, job: str(tmp_path))
