@@ -100,6 +100,20 @@ def test_a_topic_of_many_files_is_read_in_few_batches(spark, small, tmp_path):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
+def test_records_are_only_compared_with_copies_that_were_found(spark, small, tmp_path, capsys):
+    records, path = topic_records(spark, small).distinct().orderBy("msg_partition", "msg_offset"), str(tmp_path / "seen")
+    first, second = records.where("msg_offset % 3 > 0").persist(), records.where("msg_offset % 3 < 2").persist()
+    new = S.unseen_records(first, 0, path)
+    new.explain()
+    assert "Join" not in capsys.readouterr().out and new.count() == first.count()
+    # a third of all records has come before, spread over many gaps
+    again = S.unseen_records(second.unionByName(second.limit(5)), 1, path)
+    assert {r.msg_offset % 3 for r in again.select("msg_offset").distinct().collect()} == {0}
+    assert again.select("msg_partition", "msg_offset").distinct().count() == records.where("msg_offset % 3 = 0").count()
+    assert S.unseen_records(records, 2, path).isEmpty()
+    first.unpersist(), second.unpersist()
+
+
 @pytest.mark.parametrize("job", ["stream_stateful_counts", "stream_late_drop_report", "stream_stateful_window_summaries", "stream_trend_alerts"])
 def test_state_of_a_small_topic_has_one_partition(spark, small, tmp_path, monkeypatch, job):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
