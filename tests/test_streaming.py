@@ -124,6 +124,13 @@ def test_state_of_a_small_topic_has_one_partition(spark, small, tmp_path, monkey
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
 
 
+def test_a_view_prints_the_first_rows_of_a_batch(spark, small, tmp_path, capsys):
+    records = read_topic_stream(spark, f"{small}/post_messages.parquet")
+    S.await_all([S.start_console(records.select("topic"), str(tmp_path))])
+    printed = capsys.readouterr().out
+    assert "Batch: 0" in printed and printed.count("posts.raw") == 20
+
+
 def test_small_cached_results_of_a_batch_have_one_partition(spark, small, tmp_path):
     found = []
 
