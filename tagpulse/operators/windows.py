@@ -50,21 +50,27 @@ def window_post_totals(posts: DataFrame, size: str = WINDOW) -> DataFrame:
                     "total_tweets"))
 
 
+def window_tag_groups(posts: DataFrame, size: str = WINDOW) -> DataFrame:
+    """Per window and tag: ``mentions``, and ``posts``, which add up to the posts of the window.
+
+    Groups over ``posexplode_outer``: a post is counted once, on its element 0 or on its
+    single null row when the array is null or empty; the null-tag group holds untagged posts.
+    """
+    rows = posts.select(window_start(F.col("event_time"), size).alias("window_start"),
+                        F.posexplode_outer("hashtags").alias("pos", "hashtag"))
+    return (rows.groupBy("window_start", "hashtag")
+            .agg(F.count("hashtag").alias("mentions"),
+                 F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("posts")))
+
+
 def window_tag_profile(posts: DataFrame, size: str = WINDOW) -> DataFrame:
     """Per window: post total, exact distinct tags and leading tag, in one scan.
 
-    Two chained aggregates. The first groups (window, tag) over
-    ``posexplode_outer``: a post is counted once, on its element 0 or on its
-    single null row when the array is null or empty; the null-tag group holds
-    untagged posts. The second folds the (window, tag) rows per window; the
+    Folds the (window, tag) rows of :func:`window_tag_groups` per window; the
     leading tag is ``min(struct(-count, tag))``: highest count, then the
     smallest tag in code point order.
     """
-    rows = posts.select(window_start(F.col("event_time"), size).alias("window_start"),
-                        F.posexplode_outer("hashtags").alias("pos", "hashtag"))
-    per_tag = (rows.groupBy("window_start", "hashtag")
-               .agg(F.count("hashtag").alias("mentions"),
-                    F.count(F.when(F.col("pos").isNull() | (F.col("pos") == 0), 1)).alias("posts")))
+    per_tag = window_tag_groups(posts, size)
     top = F.min(F.when(F.col("hashtag").isNotNull(),
                        F.struct((-F.col("mentions")).alias("neg"), F.col("hashtag").alias("tag"))))
     return (per_tag.groupBy("window_start")

@@ -114,6 +114,15 @@ def test_records_are_only_compared_with_copies_that_were_found(spark, small, tmp
     first.unpersist(), second.unpersist()
 
 
+def test_gaps_between_offsets_do_not_lengthen_the_table_of_seen_records(spark, tmp_path):
+    offsets, path = spark.range(0, 3000, 3).select(F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset")), str(tmp_path)
+    assert S.unseen_records(offsets, 0, path).count() == 1000 and spark.read.parquet(path).count() == 1
+    more = spark.range(2900, 3100).select(F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"))
+    left = {r.msg_offset for r in S.unseen_records(more, 1, path).collect()}
+    assert left == {n for n in range(2900, 3100) if n % 3 or n >= 3000}
+    assert {r.msg_offset for r in S.unseen_records(more, 1, path).collect()} == left  # the same when replayed
+
+
 @pytest.mark.parametrize("job", ["stream_stateful_counts", "stream_late_drop_report", "stream_stateful_window_summaries", "stream_trend_alerts"])
 def test_state_of_a_small_topic_has_one_partition(spark, small, tmp_path, monkeypatch, job):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
