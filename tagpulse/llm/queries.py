@@ -25,11 +25,16 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def documents(spark: SparkSession, folder: str) -> DataFrame:
+def apply_text_conf(spark: SparkSession) -> None:
+    """Apply the settings that jobs on whole texts rely on to an existing session."""
     apply_required_conf(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
     # every step is written to a table, so its shuffle files can go at once
     spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    apply_text_conf(spark)
     return spark.read.parquet(table_path(folder, "documents"))
 
 

@@ -71,3 +71,11 @@ def test_all_documents_are_packed(spark):
     docs = frame(spark, [("en", made_up(rng, "en", rng.randint(1, 3000))) for _ in range(30)] + [("en", None)])
     found = corpus_pipeline.packed(spark, docs, None).collect()
     assert {r.doc_id for r in found} == set(range(31)) and max(r.offset + r.length for r in found) <= 2048
+
+
+def test_a_stage_of_its_own_holds_few_texts_at_a_time(spark):
+    setting, docs = "spark.sql.execution.arrow.maxRecordsPerBatch", frame(spark, [("en", None)])
+    for stage in ("known_language", "without_boilerplate", "without_near_copies"):
+        spark.conf.set(setting, 10_000)
+        getattr(corpus_pipeline, stage)(spark, docs, None)
+        assert int(spark.conf.get(setting)) <= 2000
