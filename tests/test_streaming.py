@@ -123,6 +123,30 @@ def test_gaps_between_offsets_do_not_lengthen_the_table_of_seen_records(spark, t
     assert {r.msg_offset for r in S.unseen_records(more, 1, path).collect()} == left  # the same when replayed
 
 
+def test_copies_within_a_batch_are_dropped_without_moving_the_other_records(spark, tmp_path, capsys):
+    copies = {3: 2, 64: 3, 65: 1, 130: 4, 200: 2, 201: 2}  # of made-up records; the others come once
+    rows = [(0, n) for n in range(300) for _ in range(copies.get(n, 1))]
+    batch = spark.createDataFrame(rows, "msg_partition int, msg_offset long").repartition(3).persist()
+    left = S.unseen_records(batch, 0, str(tmp_path))
+    assert sorted(r.msg_offset for r in left.collect()) == list(range(300))
+    more = spark.createDataFrame([(0, 3), (0, 3), (0, 400), (0, 400), (0, 401)], batch.schema)
+    assert sorted(r.msg_offset for r in S.unseen_records(more, 1, str(tmp_path)).collect()) == [400, 401]
+    # the counting itself has one exchange for the copies and one for its groups
+    groups = W.window_tag_groups(S.counted_posts(left.withColumns({"event_time": F.current_timestamp(), "hashtags": F.array(F.lit("a"))})))
+    capsys.readouterr(), groups.explain("simple")
+    printed = capsys.readouterr().out
+    assert printed.count("Exchange hashpartitioning(msg_partition") == 1 and "Union" in printed
+    batch.unpersist()
+
+
+def test_many_copies_are_dropped_as_well(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "FEW_COPIES", 0)
+    for batch_id, offsets in enumerate([[1, 1, 2, 70, 70, 70], [2, 3, 3, 70]]):
+        batch = spark.createDataFrame([(0, n) for n in offsets], "msg_partition int, msg_offset long")
+        left = sorted(r.msg_offset for r in S.unseen_records(batch, batch_id, str(tmp_path)).collect())
+        assert left == ([3] if batch_id else [1, 2, 70])
+
+
 @pytest.mark.parametrize("job", ["stream_stateful_counts", "stream_late_drop_report", "stream_stateful_window_summaries", "stream_trend_alerts"])
 def test_state_of_a_small_topic_has_one_partition(spark, small, tmp_path, monkeypatch, job):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
